@@ -21,7 +21,7 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -75,6 +75,10 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False):
         if str(expected[c].dtype).startswith("datetime64"):
             expected[c] = pd.to_datetime(expected[c]).dt.tz_localize(None).astype(str) \
                 if getattr(expected[c].dt, "tz", None) is not None else expected[c].astype(str)
+    for frame in (got, expected):
+        for c in cols:
+            if frame[c].dtype == object:
+                frame[c] = frame[c].map(lambda v: None if isinstance(v, str) and v == "NaT" else v)
     a, b = _rows(got, cols), _rows(expected, cols)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     if not ordered:
