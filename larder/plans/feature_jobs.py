@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import features as ops
+from larder.operators.evaluation import error_metrics, train_mean_baseline
 from larder.plans.inventory_jobs import snapshot_of
 from larder.plans.sales_jobs import daily_sales_of, item_series_of
 from larder.plans.sql_common import DAILY_SALES_CTE, ITEM_SERIES_CTE, SNAPSHOT_CTE
@@ -385,3 +386,21 @@ SELECT place_id, item_id, date, position,
        CAST(CASE WHEN t > 0 AND position >= n - 5 * t THEN least((position - (n - 5 * t)) // t + 1, 5) ELSE 0 END
             AS INTEGER) AS test_fold
 FROM t"""
+
+
+def forecast_accuracy_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the per-item training-mean forecast on each item's chronological test split."""
+    split = ops.chronological_split(item_series_of(Tables(spark, root)))
+    return error_metrics(train_mean_baseline(split))
+
+
+FORECAST_ACCURACY_METRICS_SQL = "WITH " + SPLIT_CTE + """,
+p AS (SELECT s.quantity_sold AS y, coalesce(m.mu, 0) AS f FROM split s
+      LEFT JOIN (SELECT item_id, avg(quantity_sold) mu FROM split WHERE split = 'train' GROUP BY 1) m USING (item_id)
+      WHERE s.split = 'test')
+SELECT count(*) AS rows, avg(abs(y - f)) AS mae, sqrt(avg((y - f) * (y - f))) AS rmse,
+       100 * avg(abs(y - f) / abs(y)) FILTER (WHERE y <> 0) AS mape,
+       100 * avg(abs(y - f) / abs(y)) FILTER (WHERE y > 0) AS mape_positive,
+       CASE WHEN sum((y - (SELECT avg(y) FROM p)) ^ 2) > 0
+            THEN 1 - sum((y - f) ^ 2) / sum((y - (SELECT avg(y) FROM p)) ^ 2) END AS r2
+FROM p"""
