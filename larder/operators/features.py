@@ -150,26 +150,53 @@ def rolling_window_stats(daily: DataFrame, keys=PLACE_ITEM) -> DataFrame:
     return daily.select(*keys, "date", *rolling_columns(keys))
 
 
+def _ewm_batches(keys, spans, names, value):
+    """Per-partition EWM over rows sorted by (keys, date), carrying state across Arrow batches.
+
+    pandas' grouped EWM runs in compiled code over all series of a batch at once.
+    A series cut by a batch boundary resumes exactly: its last value y is
+    prepended as a synthetic first row, since an adjust=False EWM started at
+    y continues the same recursion.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        carry_key, carry = None, {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            k = pdf[keys].to_numpy()
+            starts = np.ones(len(pdf), dtype=bool)
+            starts[1:] = (k[1:] != k[:-1]).any(axis=1)
+            gid = np.cumsum(starts)
+            x = pdf[value].to_numpy(dtype="float64")
+            cont = carry_key is not None and tuple(k[0]) == carry_key
+            for s, n in zip(spans, names):
+                xs, g = (np.concatenate([[carry[n]], x]), np.concatenate([[gid[0]], gid])) if cont else (x, gid)
+                y = pd.Series(xs).groupby(g).ewm(span=s, adjust=False).mean().to_numpy()
+                pdf[n] = y[1:] if cont else y
+            carry_key = tuple(k[-1])
+            carry = {n: float(pdf[n].iloc[-1]) for n in names}
+            yield pdf
+
+    return run
+
+
 def with_ewm(df: DataFrame, keys=PLACE_ITEM, spans=EWM_SPANS, names=None,
              value: str = "quantity_sold") -> DataFrame:
     """Append exponentially weighted means of ``value`` to every row of each series.
 
-    y0 = x0 and y = a x + (1 - a) y_prev with a = 2 / (span + 1).  Rows pass
-    through unchanged, so no join is needed afterwards, and when ``df`` is
-    already partitioned by the series keys (after a window) there is no shuffle.
+    y0 = x0 and y = a x + (1 - a) y_prev with a = 2 / (span + 1).  Rows are
+    hash-partitioned by the series keys and sorted by date inside partitions,
+    then scanned once; windows applied afterwards on the same keys reuse this
+    partitioning, so the block costs a single shuffle.
     """
     keys = list(keys)
     names = list(names or [f"ewm_{s}" for s in spans])
     schema = T.StructType(list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
-
-    def per_series(pdf):
-        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        x = pdf[value].astype("float64")
-        for s, n in zip(spans, names):
-            pdf[n] = x.ewm(span=s, adjust=False).mean().to_numpy()
-        return pdf
-
-    return df.groupBy(*keys).applyInPandas(per_series, schema)
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, "date")
+    return ordered.mapInPandas(_ewm_batches(keys, list(spans), names, value), schema)
 
 
 def ewm_features(daily: DataFrame, keys=PLACE_ITEM, spans=EWM_SPANS) -> DataFrame:
@@ -404,8 +431,9 @@ def base_feature_set(sales: DataFrame) -> DataFrame:
     dow = F.weekday("date")
     dow_avgs = F.array(*[F.avg(F.when(dow == k, q)).over(whole) for k in range(7)])
     hol = us_holiday_table(sales)
-    base = sales.crossJoin(F.broadcast(hol)).select(
-        *keys, "date", "quantity_sold", "order_count", avg_price.alias("avg_price"),
+    smoothed = with_ewm(sales, keys, (7,), ["quantity_ewm"])
+    base = smoothed.crossJoin(F.broadcast(hol)).select(
+        *keys, "date", "quantity_sold", "order_count", "quantity_ewm", avg_price.alias("avg_price"),
         *us_holiday_columns("date"),
         *[F.lag(q, k).over(w).alias(f"quantity_lag_{k}d") for k in (1, 7, 14, 28)],
         *[e for n in (7, 14, 30) for e in (
@@ -416,7 +444,6 @@ def base_feature_set(sales: DataFrame) -> DataFrame:
     prev = F.lag("avg_price").over(w)
     base = base.withColumn("price_change", F.when(prev.isNotNull() & (prev != 0),
                                                    F.col("avg_price") / prev - 1).otherwise(0.0))
-    base = with_ewm(base, keys, (7,), ["quantity_ewm"])
     out = base.select(*keys, "date", "quantity_sold",
                       *[cal[c].alias(c) if c in cal else F.col(c) for c in BASE_FEATURES])
     return out.na.fill(0)
