@@ -79,3 +79,52 @@ def edit_counts(edits: DataFrame) -> DataFrame:
                  F.count_if(ok & (F.col("_op") == "update")).alias("updated"),
                  F.count_if(ok & (F.col("_op") == "delete")).alias("deleted"),
                  F.count_if(~ok).alias("rejected"))
+
+
+def ordinal_positions(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
+    """0-based position of every row in ``order_cols`` order, computed in parallel.
+
+    Rows are range-partitioned and sorted, the result is checkpointed (so the
+    sampled range bounds cannot change between the two passes that read it),
+    and each row's position is its partition's offset plus its index inside the
+    partition.  Only the per-partition counts meet in one place.
+    """
+    parts = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+             .withColumn("_pid", F.spark_partition_id())
+             .withColumn("_mono", F.monotonically_increasing_id())
+             .checkpoint())
+    counts = parts.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    in_part = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (parts.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + in_part).cast("long"))
+            .drop("_pid", "_mono", "_off"))
+
+
+def item_name_mapping(items: DataFrame) -> DataFrame:
+    """Pair the n-th non-menu catalog item with the n-th menu item (both in id order).
+
+    A paired item shows the menu item's name and price; others keep their own
+    title (or 'Item <id>' without one) and price (50 without one).
+    """
+    is_menu = F.lower(F.trim(F.coalesce(F.col("type"), F.lit("")))) == "menu"
+    simple = ordinal_positions(items.where(~is_menu).select("id", "title", "price"), ["id"], "pos")
+    menu = ordinal_positions(items.where(is_menu).select(F.col("id").alias("menu_id"),
+                                                         F.col("title").alias("menu_title"),
+                                                         F.col("price").alias("menu_price")),
+                             ["menu_id"], "pos")
+    j = simple.join(menu, "pos", "left")
+    paired = F.col("menu_id").isNotNull()
+    own = F.coalesce(F.col("title"), F.concat(F.lit("Item "), F.col("id").cast("string")))
+    mapped = j.select(
+        F.col("id").alias("item_id"), own.alias("simple_name"),
+        F.when(paired, F.col("menu_title")).otherwise(own).alias("real_name"),
+        F.coalesce(F.when(paired, F.col("menu_price")), F.col("price"), F.lit(50.0)).alias("price"),
+        F.when(paired, "sequential").otherwise("fallback").alias("mapping_type"))
+    menus = items.where(is_menu).select(
+        F.col("id").alias("item_id"), own.alias("simple_name"), own.alias("real_name"),
+        F.coalesce(F.col("price"), F.lit(50.0)).alias("price"), F.lit("menu").alias("mapping_type"))
+    out = mapped.unionByName(menus)
+    return out.withColumn("display_name", F.coalesce(F.col("real_name"),
+                                                     F.concat(F.lit("Item "), F.col("item_id").cast("string"))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import datasets
 from larder.operators import inventory as ops
 from larder.plans.sales_jobs import daily_sales_of
 from larder.plans.sql_common import (DAILY_SALES_CTE, SHELF_LIFE_SQL_EXPR, SNAPSHOT_CTE, STOCK_CTE,
@@ -175,3 +176,8 @@ def item_search(spark: SparkSession, root: str, q: str = "croissant") -> DataFra
 ITEM_SEARCH_SQL = """
 SELECT id AS item_id, title, type FROM catalog_items
 WHERE title IS NOT NULL AND contains(lower(title), 'croissant')"""
+
+
+def item_name_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Display names: catalog items paired with menu items by position, fallback 'Item <id>'."""
+    return datasets.item_name_mapping(Tables(spark, root).catalog_items)
