@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from larder.functions.calendar import (calendar_columns, calendar_exprs, danish_holiday_columns, season_proxy_columns,
                                        us_holiday_columns, us_holiday_table)
+from larder.operators.inventory import item_price_profile
 from larder.sources.tables import epoch_to_date
 
 PLACE_ITEM = ("place_id", "item_id")
@@ -415,14 +416,15 @@ BASE_FEATURES = ["day_of_week", "day_of_month", "week_of_year", "month", "quarte
                  "avg_price", "price_change", "order_count"]
 
 
-def base_feature_set(sales: DataFrame) -> DataFrame:
-    """The 25 model features per place, item and sales day (nulls replaced by 0).
+def base_feature_set(sales: DataFrame, keys=PLACE_ITEM) -> DataFrame:
+    """The 25 model features per series key and sales day (nulls replaced by 0).
 
-    ``sales`` comes from ``sales_with_order_counts``.  Window features share one
-    series window; the weekday mean is taken from seven conditional averages
-    over the same partition, so the table costs one shuffle.
+    ``sales`` has the keys, date, quantity_sold, revenue and order_count (for
+    place-item series it comes from ``sales_with_order_counts``).  Window
+    features share one series window; the weekday mean is taken from seven
+    conditional averages over the same partition, so the table costs one shuffle.
     """
-    keys = PLACE_ITEM
+    keys = tuple(keys)
     w = series_window(keys)
     whole = Window.partitionBy(*keys)
     q = _q()
@@ -447,3 +449,61 @@ def base_feature_set(sales: DataFrame) -> DataFrame:
     out = base.select(*keys, "date", "quantity_sold",
                       *[cal[c].alias(c) if c in cal else F.col(c) for c in BASE_FEATURES])
     return out.na.fill(0)
+
+
+def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: DataFrame, items: DataFrame,
+                         recipes: DataFrame) -> DataFrame:
+    """Item-level feature table: calendar, cyclical, holiday, campaign, proxy, lag, rolling,
+    smoothing, trend, inventory, price, popularity and recipe blocks.
+
+    Per-date blocks are column expressions or a join with a table of one row per
+    calendar day; per-item blocks are joins on item_id; all series windows use
+    one (item_id, date) window after the EWM scan's partitioning.
+    """
+    keys = ITEM
+    q = _q()
+    smoothed = with_ewm(series.select("item_id", "date", "quantity_sold", "gross_revenue", "order_count"),
+                        keys, EWM_SPANS)
+    w = series_window(keys)
+    s1 = smoothed.select("*", F.row_number().over(w).cast("double").alias("_pos"),
+                         *lag_columns(keys), *rolling_columns(keys))
+
+    def pct(k):
+        lag = F.col(f"lag_{k}")
+        return F.when(lag.isNotNull() & (lag != 0), q / lag - 1).otherwise(0.0)
+
+    vol_trend = []
+    for n in (7, 30):
+        fr = trailing(keys, n)
+        vol_trend.append((F.coalesce(F.stddev_samp(q).over(fr), F.lit(0.0)) / (F.avg(q).over(fr) + 1))
+                         .alias(f"volatility_{n}"))
+    for n in (7, 14):
+        fr = trailing(keys, n)
+        vol_trend.append(F.when(F.count(q).over(fr) >= 2,
+                                F.coalesce(F.regr_slope(q, F.col("_pos")).over(fr), F.lit(0.0)))
+                         .otherwise(0.0).alias(f"trend_{n}"))
+    s2 = s1.select("*", *[(q - F.col(f"lag_{k}")).alias(f"diff_{k}") for k in (1, 7, 14)],
+                   pct(1).alias("pct_change_1"), pct(7).alias("pct_change_7"),
+                   (q - F.col("lag_3")).alias("momentum_3"), (q - F.col("lag_7")).alias("momentum_7"),
+                   *vol_trend).drop("_pos")
+    lag_names = [f"lag_{k}" for k in LAGS]
+    fill_w = w.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = w.rowsBetween(0, Window.unboundedFollowing)
+    s3 = s2.select(*[F.coalesce(F.col(c), F.last(c, True).over(fill_w), F.first(c, True).over(ahead),
+                                F.lit(0.0)).alias(c) if c in lag_names else F.col(c) for c in s2.columns])
+    dates = sales_dates(series)
+    per_date = campaign_features(dates, campaigns).select(
+        "*", *calendar_columns("date"), *danish_holiday_columns("date"), *season_proxy_columns("date"))
+    inv = (inventory_features(series.select("item_id", "date"), snapshot).drop("date")
+           .dropDuplicates(["item_id"]))
+    price = (item_price_profile(items).groupBy("item_id")
+             .agg(F.max("price_tier").alias("price_tier"), F.max("profit_margin").alias("profit_margin")))
+    pop = item_popularity_velocity(series)
+    rec = recipe_features(series.select("item_id").distinct(), recipes)
+    stock = snapshot.groupBy("item_id").agg(F.max("quantity_on_hand").cast("double").alias("_stock"))
+    out = (s3.join(F.broadcast(per_date), "date", "left")
+           .join(inv, "item_id", "left").join(price, "item_id", "left").join(pop, "item_id", "left")
+           .join(rec, "item_id", "left").join(stock, "item_id", "left"))
+    out = out.withColumn("stock_to_sales_ratio", F.coalesce(F.col("_stock"), F.lit(0.0)) / (F.col("mean_7") + 1)) \
+        .drop("_stock")
+    return out.na.fill(0)

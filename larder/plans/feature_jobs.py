@@ -404,3 +404,10 @@ SELECT count(*) AS rows, avg(abs(y - f)) AS mae, sqrt(avg((y - f) * (y - f))) AS
        CASE WHEN sum((y - (SELECT avg(y) FROM p)) ^ 2) > 0
             THEN 1 - sum((y - f) ^ 2) / sum((y - (SELECT avg(y) FROM p)) ^ 2) END AS r2
 FROM p"""
+
+
+def advanced_feature_set(spark: SparkSession, root: str) -> DataFrame:
+    """The wide item-level feature table for the item forecasters."""
+    t = Tables(spark, root)
+    return ops.advanced_feature_set(item_series_of(t), t.campaigns, snapshot_of(t), t.catalog_items,
+                                    t.recipe_lines)
