@@ -98,9 +98,16 @@ def us_holiday_table(dates: DataFrame, date_col: str = "date") -> DataFrame:
     return hol.agg(F.array_sort(F.collect_set("h")).alias("_us_holidays"))
 
 
+def us_holidays_near(d) -> Column:
+    """Holidays of the date's year and the next one, computed inline (no lookup table)."""
+    y = F.year(_c(d))
+    return F.concat(us_holidays_of_year(y), us_holidays_of_year(y + 1))
+
+
 def us_holiday_columns(d="date", holidays="_us_holidays") -> list[Column]:
     """is_holiday and days_to_holiday (to the first holiday on or after the date)."""
-    d, hol = _c(d), F.col(holidays)
+    d = _c(d)
+    hol = F.col(holidays) if isinstance(holidays, str) else holidays
     nxt = F.array_min(F.filter(hol, lambda h: h >= d))
     return [F.array_contains(hol, d).cast("int").alias("is_holiday"),
             F.datediff(nxt, d).alias("days_to_holiday")]

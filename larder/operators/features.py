@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.calendar import (calendar_columns, calendar_exprs, danish_holiday_columns, season_proxy_columns,
-                                       us_holiday_columns, us_holiday_table)
+from larder.functions.calendar import (calendar_columns, calendar_exprs, danish_holiday_columns,
+                                       season_proxy_columns, us_holiday_columns, us_holiday_table,
+                                       us_holidays_near)
 from larder.operators.inventory import item_price_profile
 from larder.sources.tables import epoch_to_date
 
@@ -185,18 +186,19 @@ def _ewm_batches(keys, spans, names, value):
 
 
 def with_ewm(df: DataFrame, keys=PLACE_ITEM, spans=EWM_SPANS, names=None,
-             value: str = "quantity_sold") -> DataFrame:
+             value: str = "quantity_sold", partitioned: bool = False) -> DataFrame:
     """Append exponentially weighted means of ``value`` to every row of each series.
 
     y0 = x0 and y = a x + (1 - a) y_prev with a = 2 / (span + 1).  Rows are
     hash-partitioned by the series keys and sorted by date inside partitions,
-    then scanned once; windows applied afterwards on the same keys reuse this
-    partitioning, so the block costs a single shuffle.
+    then scanned once.  ``partitioned=True`` states that ``df`` is already
+    hash-partitioned by the keys (the output of a window over them), so only the
+    (usually already satisfied) sort is added and the block costs no extra shuffle.
     """
     keys = list(keys)
     names = list(names or [f"ewm_{s}" for s in spans])
     schema = T.StructType(list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, "date")
+    ordered = (df if partitioned else df.repartition(*keys)).sortWithinPartitions(*keys, "date")
     return ordered.mapInPandas(_ewm_batches(keys, list(spans), names, value), schema)
 
 
@@ -432,11 +434,8 @@ def base_feature_set(sales: DataFrame, keys=PLACE_ITEM) -> DataFrame:
     avg_price = F.when(q > 0, F.col("revenue") / q).otherwise(0.0)
     dow = F.weekday("date")
     dow_avgs = F.array(*[F.avg(F.when(dow == k, q)).over(whole) for k in range(7)])
-    hol = us_holiday_table(sales)
-    smoothed = with_ewm(sales, keys, (7,), ["quantity_ewm"])
-    base = smoothed.crossJoin(F.broadcast(hol)).select(
-        *keys, "date", "quantity_sold", "order_count", "quantity_ewm", avg_price.alias("avg_price"),
-        *us_holiday_columns("date"),
+    base = sales.select(
+        *keys, "date", "quantity_sold", "order_count", avg_price.alias("avg_price"),
         *[F.lag(q, k).over(w).alias(f"quantity_lag_{k}d") for k in (1, 7, 14, 28)],
         *[e for n in (7, 14, 30) for e in (
             F.avg(q).over(trailing(keys, n)).alias(f"quantity_rolling_mean_{n}d"),
@@ -446,8 +445,12 @@ def base_feature_set(sales: DataFrame, keys=PLACE_ITEM) -> DataFrame:
     prev = F.lag("avg_price").over(w)
     base = base.withColumn("price_change", F.when(prev.isNotNull() & (prev != 0),
                                                    F.col("avg_price") / prev - 1).otherwise(0.0))
+    base = with_ewm(base, keys, (7,), ["quantity_ewm"], partitioned=True)
+    hol = us_holiday_columns("date", us_holidays_near("date"))
+    extra = {"is_holiday": hol[0], "days_to_holiday": hol[1]}
     out = base.select(*keys, "date", "quantity_sold",
-                      *[cal[c].alias(c) if c in cal else F.col(c) for c in BASE_FEATURES])
+                      *[(cal[c] if c in cal else extra[c] if c in extra else F.col(c)).alias(c)
+                        for c in BASE_FEATURES])
     return out.na.fill(0)
 
 
