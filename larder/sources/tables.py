@@ -147,3 +147,26 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._cache[name]
+
+
+def read_csv_with_fallback(spark: SparkSession, path: str, schema: T.StructType,
+                           encodings=("UTF-8", "ISO-8859-1")) -> DataFrame:
+    """Read a headed CSV export with a declared schema, trying encodings in order.
+
+    A decode that produces replacement characters (U+FFFD) in any text column
+    is taken as the wrong encoding and the next one is tried; the check is one
+    distributed filter-and-limit, not a read of the whole file on the driver.
+    """
+    text_cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    df = None
+    for enc in encodings:
+        df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+              .option("encoding", enc).csv(path))
+        df = df.toDF(*[c.strip() for c in df.columns])
+        if not text_cols:
+            return df
+        bad = df.where(F.exists(F.array(*[F.col(c) for c in text_cols]),
+                                lambda v: F.coalesce(v.contains("�"), F.lit(False))))
+        if not bad.limit(1).collect():
+            return df
+    return df
