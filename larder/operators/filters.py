@@ -59,3 +59,8 @@ def fields_to_columns(rows: DataFrame, fields: str = "fields") -> DataFrame:
     keys = sorted(r["k"] for r in rows.select(F.explode(F.map_keys(fields)).alias("k")).distinct().collect())
     others = [c for c in rows.columns if c != fields]
     return rows.select(*others, *[F.col(fields)[k].alias(k) for k in keys])
+
+
+def forecast_items_only(inventory: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Inventory rows whose item has a forecast (semi-join; the forecast side is not widened)."""
+    return inventory.join(forecast.select("item_id"), "item_id", "left_semi")

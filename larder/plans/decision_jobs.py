@@ -293,3 +293,13 @@ SELECT item_id, reorder_point, current_stock,
             WHEN current_stock < 0.5 * reorder_point THEN 'CRITICAL' WHEN current_stock < reorder_point THEN 'HIGH'
             WHEN d > 0 AND current_stock / d < 7 THEN 'MEDIUM' ELSE 'LOW' END AS risk
 FROM x"""
+
+
+def item_recommendations(spark: SparkSession, root: str, lead_time: int = 3) -> DataFrame:
+    """Nested per-item recommendation: demand, reorder points, stock risk, trend and action."""
+    t = Tables(spark, root)
+    daily = daily_sales_of(t)
+    reco = demand.reorder_recommendations(daily, lead_time)
+    stock = inventory.stock_from_movements(t.catalog_items, t.invoice_lines, t.order_lines)
+    service = demand.reorder_service_level(reco, daily, stock, lead_time)
+    return demand.comprehensive_recommendation(reco, service, demand.recent_trend(daily))

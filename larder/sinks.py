@@ -62,3 +62,15 @@ def append_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
 def append_with_timestamp(df: DataFrame, path: str, column: str = "generated_at") -> None:
     """Append rows to a table with a generation timestamp (predictions, promotions)."""
     df.withColumn(column, F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def latest_report(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The most recently written run of a report (by folder modification time), or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(base, name))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    runs = [(s.getModificationTime(), s.getPath().toString()) for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith("run=")]
+    return spark.read.parquet(max(runs)[1]) if runs else None

@@ -101,3 +101,20 @@ def test_csv_reader_falls_back_to_latin1(spark, tmp_path):
     df = read_csv_with_fallback(spark, str(path), SCHEMAS["places"])
     titles = sorted(r.title for r in df.collect())
     assert titles == ["Café Ærø", "Smørrebrød"]
+
+
+def test_recent_trend_and_recommendation(spark):
+    from larder.operators import demand
+    # Made-up daily rows: item 1 doubles in its last week, item 2 is flat, item 3 has one row.
+    rows = [(1, 1, dt.date(2024, 1, d), 2.0 if d <= 7 else 4.0) for d in range(1, 15)]
+    rows += [(1, 2, dt.date(2024, 1, d), 3.0) for d in range(1, 15)] + [(1, 3, dt.date(2024, 1, 1), 1.0)]
+    daily = spark.createDataFrame(rows, "place_id long, item_id long, date date, quantity_sold double")
+    tr = {r.item_id: r for r in demand.recent_trend(daily).collect()}
+    assert tr[1].trend_pct == pytest.approx(100.0) and tr[1].direction == "increasing"
+    assert tr[2].direction == "stable" and tr[3].trend_pct is None
+    reco = demand.reorder_recommendations(daily)
+    stock = spark.createDataFrame([(1, 0), (2, 500)], "item_id long, current_stock long")
+    svc = demand.reorder_service_level(reco, daily, stock)
+    rec = {r.item_id: r for r in demand.comprehensive_recommendation(reco, svc, demand.recent_trend(daily)).collect()}
+    assert rec[1].stock.risk == "CRITICAL - OUT OF STOCK" and rec[1].action == "Reorder immediately"
+    assert rec[2].stock.risk == "LOW" and rec[3].stock.risk == "UNKNOWN"
