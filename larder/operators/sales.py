@@ -8,6 +8,8 @@ absorbed by partial (map-side) aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -240,8 +242,9 @@ def merchant_performance_churn(places: DataFrame, orders: DataFrame, as_of: str
     closed = (orders.where(F.col("status") == CLOSED).groupBy("place_id")
               .agg(F.count(F.lit(1)).alias("closed_orders"),
                    F.sum(_z("total_amount")).alias("revenue")))
-    as_of_secs = F.unix_seconds(F.to_timestamp(F.lit(as_of)))
-    end = F.coalesce(F.col("termination_date"), as_of_secs)
+    day = dt.date.fromisoformat(as_of)
+    as_of_secs = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    end = F.coalesce(F.col("termination_date"), F.lit(as_of_secs))
     tenure = F.floor((end - F.col("contract_start")) / 86400).cast("int")
     return (places.withColumnRenamed("id", "place_id").join(closed, "place_id", "left")
             .select("place_id", "title", F.col("termination_date").isNull().alias("is_active"),
