@@ -128,3 +128,41 @@ def item_name_mapping(items: DataFrame) -> DataFrame:
     out = mapped.unionByName(menus)
     return out.withColumn("display_name", F.coalesce(F.col("real_name"),
                                                      F.concat(F.lit("Item "), F.col("item_id").cast("string"))))
+
+
+def modify_dataset(current: DataFrame, rows: DataFrame, keys: list[str], operation: str,
+                   required: list[str] | None = None) -> DataFrame:
+    """Keyed insert / update / delete of pasted rows against a table (all columns as given).
+
+    insert: rows lacking a required column value are dropped, the rest appended
+    with the column union of both tables (new columns widen the table).
+    update: for each key present in ``rows`` the non-null, non-blank incoming
+    values replace the old ones (last incoming row per key wins).
+    delete: rows whose key appears in ``rows`` are removed (anti-join).
+    """
+    missing = [k for k in keys if k not in rows.columns]
+    if missing:
+        raise ValueError(f"rows lack key columns {missing}")
+    op = operation.strip().lower()
+    if op == "insert":
+        ok = rows
+        for c in required or []:
+            ok = ok.where(F.col(c).isNotNull() & (F.trim(F.col(c).cast("string")) != ""))
+        return current.unionByName(ok, allowMissingColumns=True)
+    if op == "delete":
+        return current.join(rows.select(*keys).distinct(), keys, "left_anti")
+    if op == "update":
+        w = Window.partitionBy(*keys).orderBy(F.monotonically_increasing_id().desc())
+        latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        incoming = [c for c in latest.columns if c not in keys and c in current.columns]
+        upd = latest.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in incoming])
+        j = current.join(upd, keys, "left")
+
+        def given(c):
+            v = F.col(f"_new_{c}")
+            blank = F.trim(v.cast("string")) == ""
+            return F.when(v.isNotNull() & ~blank, v.cast(current.schema[c].dataType))
+
+        return j.select(*[F.coalesce(given(c), F.col(c)).alias(c) if c in incoming else F.col(c)
+                          for c in current.columns])
+    raise ValueError(f"unknown operation {operation!r}")

@@ -118,3 +118,18 @@ def test_recent_trend_and_recommendation(spark):
     rec = {r.item_id: r for r in demand.comprehensive_recommendation(reco, svc, demand.recent_trend(daily)).collect()}
     assert rec[1].stock.risk == "CRITICAL - OUT OF STOCK" and rec[1].action == "Reorder immediately"
     assert rec[2].stock.risk == "LOW" and rec[3].stock.risk == "UNKNOWN"
+
+
+def test_modify_dataset_insert_update_delete(spark):
+    from larder.operators.datasets import modify_dataset
+    # A made-up inventory table and pasted rows, including a blank value and a new column.
+    cur = spark.createDataFrame([(1, "milk", 5.0), (2, "bread", 3.0)], "item_id long, item_name string, qty double")
+    new = spark.createDataFrame([(3, "eggs", "2025-01-01"), (4, None, None)],
+                                "item_id long, item_name string, expiry_date string")
+    ins = modify_dataset(cur, new, ["item_id"], "insert", required=["item_name"])
+    assert sorted(r.item_id for r in ins.collect()) == [1, 2, 3] and "expiry_date" in ins.columns
+    upd_rows = spark.createDataFrame([(1, " ", "7.5"), (9, "x", "1")], "item_id long, item_name string, qty string")
+    upd = {r.item_id: r for r in modify_dataset(cur, upd_rows, ["item_id"], "update").collect()}
+    assert upd[1].item_name == "milk" and upd[1].qty == 7.5 and 9 not in upd
+    dele = modify_dataset(cur, spark.createDataFrame([(2,)], "item_id long"), ["item_id"], "Delete ")
+    assert [r.item_id for r in dele.collect()] == [1]
