@@ -50,9 +50,9 @@ def dataset_registry(tables: dict[str, DataFrame]) -> DataFrame:
         key_arr = F.array(*[F.lit(k) for k in keys]).cast("array<string>")
         if keys:
             dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_max"))
-            part = dup.select(F.coalesce(F.col("_max"), F.lit(0)) <= 1)
-            part = part.select(F.lit(name.lower()).alias("table_name"), cols.alias("columns"),
-                               key_arr.alias("keys"), F.col(part.columns[0]).alias("keys_unique"))
+            part = dup.select(F.lit(name.lower()).alias("table_name"), cols.alias("columns"),
+                              key_arr.alias("keys"),
+                              (F.coalesce(F.col("_max"), F.lit(0)) <= 1).alias("keys_unique"))
         else:
             part = df.sparkSession.range(1).select(
                 F.lit(name.lower()).alias("table_name"), cols.alias("columns"), key_arr.alias("keys"),
