@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larder import sinks
+
 from larder.operators import features as ops
 from larder.operators.evaluation import error_metrics, train_mean_baseline
 from larder.plans.inventory_jobs import snapshot_of
@@ -338,8 +342,9 @@ def base_features_of(t: Tables) -> DataFrame:
 
 
 def base_feature_set(spark: SparkSession, root: str) -> DataFrame:
-    """The 25-feature model input per place, item and sales day."""
-    return base_features_of(Tables(spark, root))
+    """The 25-feature model input per place, item and sales day, persisted for training and scoring."""
+    path = os.path.join(sinks.run_folder(spark, "features"), "base_features")
+    return sinks.write_and_reload(base_features_of(Tables(spark, root)), path)
 
 
 BASE_FEATURES_CTE = DATES_CTE + "," + US_HOLIDAYS_CTE + """,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder import sinks
 
 from larder.operators import datasets
 from larder.operators import inventory as ops
 from larder.plans.sales_jobs import daily_sales_of
 from larder.plans.sql_common import (DAILY_SALES_CTE, SHELF_LIFE_SQL_EXPR, SNAPSHOT_CTE, STOCK_CTE,
                                      shelf_life_sql)
-from larder.sources.tables import Tables
+from larder.sources.tables import Tables, epoch_to_date
 
 
 def snapshot_of(t: Tables) -> DataFrame:
@@ -37,9 +42,13 @@ STOCK_FROM_MOVEMENTS_SQL = "WITH " + STOCK_CTE + """
 SELECT *, current_stock * unit_cost AS total_value FROM stock"""
 
 
-def inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical inventory of managed items used by the expiry and prep decisions."""
-    return snapshot_of(Tables(spark, root))
+def inventory_snapshot(spark: SparkSession, root: str, snapshot_base: str | None = None) -> DataFrame:
+    """Canonical inventory of managed items, written as a table dated by the day after the last order."""
+    t = Tables(spark, root)
+    day = t.shop_orders.agg(F.date_add(F.max(epoch_to_date("created")), 1).alias("d")).first()["d"]
+    base = snapshot_base or os.path.join(sinks.run_folder(spark, "snapshot"), "inventory_snapshot")
+    path = os.path.join(base, f"snapshot_date={day.isoformat() if day else 'none'}")
+    return sinks.write_and_reload(snapshot_of(t), path)
 
 
 INVENTORY_SNAPSHOT_SQL = "WITH " + SNAPSHOT_CTE + """

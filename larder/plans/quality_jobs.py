@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import datasets, quality
+from larder import sinks
+
+from larder.operators import quality
 from larder.operators.sales import closed_sale_lines
+from larder.plans import daily_run
 from larder.plans.sales_jobs import daily_sales_of
 from larder.plans.sql_common import DAILY_SALES_CTE, epoch_date
 from larder.sources.tables import TABLE_NAMES, Tables
 
 
 def source_load_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, declared columns and load status of the twelve raw tables."""
-    return quality.load_summary(spark, root)
+    """Rows, declared columns and load status of the twelve raw tables, written as the load summary."""
+    folder = sinks.run_folder(spark, "load_summary")
+    return sinks.write_and_reload(quality.load_summary(spark, root), os.path.join(folder, "summary"))
 
 
 SOURCE_LOAD_VALIDATION_SQL = " UNION ALL ".join(
@@ -70,7 +76,13 @@ UNION ALL SELECT 'Bill of Materials', CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'W
                  count(*) || ' recipe lines' FROM recipe_lines"""
 
 
-def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The item catalog after applying the edit log (inserts, updates, deletes in order)."""
-    t = Tables(spark, root)
-    return datasets.apply_catalog_edits(t.catalog_items, t.catalog_edits)
+def catalog_upsert(spark: SparkSession, root: str, catalog_base: str | None = None) -> DataFrame:
+    """The item catalog after applying the edit log (inserts, updates, deletes in order).
+
+    The result is written as a new catalog version under ``catalog_base``
+    (default: a run folder in the shared checkpoint folder) next to the rejected
+    edits and the edit counts; the version that was read is left untouched.
+    """
+    base = catalog_base or os.path.join(sinks.run_folder(spark, "catalog"), "catalog_items")
+    daily_run.catalog_upsert_run(spark, root, base)
+    return spark.read.parquet(sinks.latest_version_path(spark, base))

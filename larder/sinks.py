@@ -8,11 +8,24 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job under the cluster's shared checkpoint folder."""
+    from larder.session import checkpoint_dir
+    return os.path.join(checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def write_and_reload(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and continue from the stored copy (cuts lineage, reused by later steps)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_report(df: DataFrame, base: str, name: str, run_stamp: str, fmt: str = "parquet") -> DataFrame:
     """Write one report once under ``base/<name>/run=<stamp>`` and return the written table.
 
