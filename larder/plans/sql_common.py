@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of several jobs (DuckDB dialect)."""
+"""SQL fragments shared by the result SQL of several jobs (DuckDB dialect)."""
 
 # Closed-order sale lines with place, UTC date and order attributes.
 SALE_LINES_CTE = """

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run in DuckDB."""
+"""Helpers to compare a Spark result with result SQL run in DuckDB."""
 
 import math
 import os
@@ -68,7 +68,7 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False):
     expected = expected.copy()
     expected.columns = [c for c in expected.columns]
     missing = [c for c in cols if c not in expected.columns]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"result SQL lacks columns {missing}"
     for c in cols:
         if str(got[c].dtype).startswith("datetime64"):
             got[c] = got[c].astype(str)

@@ -1,4 +1,4 @@
-"""Every job that carries reference SQL must return the same rows as that SQL."""
+"""Every job that carries result SQL must return the same rows as that SQL."""
 
 import importlib
 import pkgutil
@@ -22,5 +22,5 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, root, job, sql):
+def test_job_matches_result_sql(spark, root, job, sql):
     assert_same(job(spark, root), duckdb_result(root, sql))
