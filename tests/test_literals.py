@@ -1,6 +1,7 @@
 """Small hand-built inputs with hand-computed answers, including edge rows."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,36 @@ def test_modify_dataset_insert_update_delete(spark):
     assert upd[1].item_name == "milk" and upd[1].qty == 7.5 and 9 not in upd
     dele = modify_dataset(cur, spark.createDataFrame([(2,)], "item_id long"), ["item_id"], "Delete ")
     assert [r.item_id for r in dele.collect()] == [1]
+
+
+def test_row_filters(spark):
+    from larder.operators import filters
+    # Made-up rows: dates around a cut, risk labels with odd casing, a forecast for one item.
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2.0), (2, dt.date(2024, 1, 20), -1.0),
+                                  (3, dt.date(2024, 1, 31), 0.0)], "item_id long, date date, q double")
+    assert [r.item_id for r in filters.last_n_days(rows, "date", 11).collect()] == [2, 3]
+    assert [r.item_id for r in filters.date_range(rows, "date", "2024-01-02", "2024-01-31").collect()] == [2, 3]
+    assert [r.item_id for r in filters.positive_quantity(rows, "q").collect()] == [1]
+    risk_rows = spark.createDataFrame([(1, " High"), (2, "low"), (3, "CRITICAL")], "item_id long, risk_category string")
+    assert sorted(r.item_id for r in filters.at_risk(risk_rows).collect()) == [1, 3]
+    fc = spark.createDataFrame([(3,), (3,)], "item_id long")
+    assert [r.item_id for r in filters.forecast_items_only(rows, fc).collect()] == [3]
+    places = spark.createDataFrame([(1, None), (2, 1700000000)], "id long, termination_date long")
+    assert [r.id for r in filters.active_merchants(places).collect()] == [1]
+
+
+def test_versioned_writes_and_latest_report(spark, tmp_path):
+    from larder import sinks
+    base = str(tmp_path / "catalog")
+    df = spark.createDataFrame([(1, "a")], "id long, title string")
+    p1 = sinks.write_new_version(df, base)
+    p2 = sinks.write_new_version(df.union(spark.createDataFrame([(2, "b")], "id long, title string")), base)
+    assert p1.endswith("version=1") and p2.endswith("version=2")
+    assert spark.read.parquet(p1).count() == 1 and sinks.latest_version_path(spark, base) == p2
+    reports = str(tmp_path / "reports")
+    sinks.write_report(df, reports, "summary", "2024-01-01-a")
+    time.sleep(1.1)
+    sinks.write_report(df.union(df), reports, "summary", "2024-01-02-b")
+    assert sinks.latest_report(spark, reports, "summary").count() == 2
+    widened = sinks.append_rows(df, spark.createDataFrame([(3, " ", 1.5)], "id long, title string, price double"))
+    assert widened.where("id = 3").first().title is None and "price" in widened.columns
