@@ -412,7 +412,13 @@ FROM p"""
 
 
 def advanced_feature_set(spark: SparkSession, root: str) -> DataFrame:
-    """The wide item-level feature table for the item forecasters."""
+    """The wide item-level feature table for the item forecasters.
+
+    The item series and the inventory snapshot feed several blocks each, so
+    both are written once and every block reads the stored copies.
+    """
     t = Tables(spark, root)
-    return ops.advanced_feature_set(item_series_of(t), t.campaigns, snapshot_of(t), t.catalog_items,
-                                    t.recipe_lines)
+    folder = sinks.run_folder(spark, "advanced_features")
+    series = sinks.write_and_reload(item_series_of(t), os.path.join(folder, "series"))
+    snapshot = sinks.write_and_reload(snapshot_of(t), os.path.join(folder, "snapshot"))
+    return ops.advanced_feature_set(series, t.campaigns, snapshot, t.catalog_items, t.recipe_lines)
