@@ -7,6 +7,9 @@ read settings from it (for example ``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -35,14 +38,14 @@ def build_session(master: str | None = None, app_name: str = "larder",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Jobs that cut lineage or write intermediate tables put them here.  The
-    setting must be present; a job never falls back to a machine-local folder.
+    Jobs that cut lineage or write intermediate tables put them here.  Where the setting is
+    absent, a local session gets a temporary folder; a cluster must name a shared one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        path = tempfile.mkdtemp(prefix="larder-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
