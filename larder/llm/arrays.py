@@ -56,3 +56,40 @@ def batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)],
         schema=schema)
+
+
+MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """A 64-bit hash of two 64-bit values, element by element."""
+    x = a * MIX_A
+    x += b
+    x ^= x >> np.uint64(32)
+    x *= MIX_B
+    x ^= x >> np.uint64(29)
+    return x
+
+
+def groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Consecutive rows with equal integer keys, as one table each; only the last group is held back."""
+    held: list[pa.Table] = []
+    for rows in batches:
+        if not len(rows):
+            continue
+        table = pa.Table.from_batches([rows])
+        change = np.zeros(len(rows) - 1, bool)
+        for k in keys:
+            values = rows[k].to_numpy(zero_copy_only=False)
+            change |= values[1:] != values[:-1]
+        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(rows)]
+        if held and any(held[-1][k][-1] != rows[k][0] for k in keys):
+            yield pa.concat_tables(held).combine_chunks()
+            held = []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if a:
+                yield pa.concat_tables(held).combine_chunks()
+                held = []
+            held.append(table.slice(a, b - a))
+    if held:
+        yield pa.concat_tables(held).combine_chunks()

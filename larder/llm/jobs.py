@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, decontamination, html_extraction, labelled_pages, language_id, warc
+from larder.llm import byte_bpe, decontamination, embedding_dedup, html_extraction, labelled_pages, language_id, \
+    language_model, ngram_join, suffix_dedup, warc
+from larder.llm.arrays import utf8
 from larder.sinks import run_folder
 
 
@@ -63,3 +65,35 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     files = warc.write_archives(pages, run_folder(spark, "archives"))
     return warc.reassemble(warc.read_segments(files)) \
         .select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that start elsewhere too."""
+    documents = _table(spark, root, "documents")
+    cut = suffix_dedup.repeated_strings(documents) \
+        .select("k1", "k2", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    whole = documents.select("doc_id", *suffix_dedup.text_keys(), F.length(utf8("text")).cast("long").alias("n_bytes"),
+                             F.sha2(utf8("text"), 256).alias("sha"))
+    return whole.join(cut, ["k1", "k2"], "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "sha").alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_groups(_table(spark, root, "documents"), words=3, similarity="0.9")
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicates(_table(spark, root, "embeddings"), cosine=0.93)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a model that never learns from a seventh of the ids."""
+    documents = _table(spark, root, "documents")
+    held_out = F.coalesce(_fold("doc_id", 7) == 2, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
