@@ -149,14 +149,13 @@ class Scorer:
             out[a:b] = parts[i][name][asked[a:b] - self.starts[i]]
         return out
 
-    def scores(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Per text: tokens, known tokens, base score and model score (log10)."""
+    def chances(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text its tokens; per token its count in training and its probability after the one before."""
         model = self.model
         hashes, sizes = tokens(texts)
         cuts = np.cumsum(sizes) - sizes
         if not model.types:
-            zero = np.zeros(len(sizes))
-            return sizes, zero.astype(np.int64), zero, zero
+            return sizes, np.zeros(len(hashes)), np.ones(len(hashes))
         number = self.words.numbers(hashes)
         end = self.words.numbers(np.array([END]))[0]
         before = np.concatenate([[end], number[:-1]])
@@ -183,9 +182,14 @@ class Scorer:
         own = np.maximum(together - model.pair_discounts[np.minimum(together, 3).astype(np.int64)], 0)
         use = seen & (total > 0)
         chance = np.where(use, (own + left * chance) / np.maximum(total, 1), chance)
-        base = np.log10((count + 1) / (model.train_tokens + model.types + 1))
-        add = functools.partial(np.add.reduceat, indices=cuts)
-        return sizes, add(known.astype(np.int64)), add(base), add(np.log10(chance))
+        return sizes, count, chance
+
+    def scores(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Per text: tokens, known tokens, base score and model score (log10)."""
+        sizes, count, chance = self.chances(texts)
+        base = np.log10((count + 1) / (self.model.train_tokens + self.model.types + 1))
+        add = functools.partial(np.add.reduceat, indices=np.cumsum(sizes) - sizes)
+        return sizes, add((count > 0).astype(np.int64)), add(base), add(np.log10(chance))
 
 
 def train(df: DataFrame, text: str = "text", tokens_per_group: int = TOKENS_PER_GROUP) -> LanguageModel:
