@@ -35,8 +35,8 @@ def currency(value, code: str = "DKK") -> Column:
 
 
 def sanitize_name(name) -> Column:
-    """Lower case, characters outside [a-z0-9_-] to '-', leading/trailing '-' removed, 64 chars."""
-    s = F.regexp_replace(F.lower(_c(name)), "[^a-z0-9_-]", "-")
+    """Lower case, each run of characters outside [a-z0-9_-] to one '-', leading/trailing '-' removed, 64 chars."""
+    s = F.regexp_replace(F.lower(_c(name)), "[^a-z0-9_-]+", "-")
     s = F.regexp_replace(s, "^-+|-+$", "")
     return F.substring(s, 1, 64)
 

@@ -208,6 +208,11 @@ def ewm_features(daily: DataFrame, keys=PLACE_ITEM, spans=EWM_SPANS) -> DataFram
     return with_ewm(base, keys, spans).drop("quantity_sold")
 
 
+def per_unit_sold(value: Column, mean: Column) -> Column:
+    """value / (mean + 1); 0 where refunds bring the mean to exactly -1."""
+    return F.coalesce(F.try_divide(value, mean + 1), F.lit(0.0))
+
+
 def volatility_trend_features(daily: DataFrame, keys=PLACE_ITEM) -> DataFrame:
     """Trailing volatility (std / (mean + 1)) and least-squares slope of units sold."""
     q = _q()
@@ -216,7 +221,7 @@ def volatility_trend_features(daily: DataFrame, keys=PLACE_ITEM) -> DataFrame:
     cols = []
     for w in (7, 30):
         fr = trailing(keys, w)
-        cols.append((F.coalesce(F.stddev_samp(q).over(fr), F.lit(0.0)) / (F.avg(q).over(fr) + 1))
+        cols.append(per_unit_sold(F.coalesce(F.stddev_samp(q).over(fr), F.lit(0.0)), F.avg(q).over(fr))
                     .alias(f"volatility_{w}"))
     for w in (7, 14):
         fr = trailing(keys, w)
@@ -227,11 +232,14 @@ def volatility_trend_features(daily: DataFrame, keys=PLACE_ITEM) -> DataFrame:
 
 
 def series_gap_fill(df: DataFrame, columns, keys=PLACE_ITEM) -> DataFrame:
-    """Fill nulls within each series: carry forward, then backward, then 0."""
+    """Fill nulls within each series: carry forward, then backward, then 0.
+
+    Only rows before the first known value are filled backward, so that is the series' first value.
+    """
     w = series_window(keys)
     back = w.rowsBetween(Window.unboundedPreceding, 0)
-    ahead = w.rowsBetween(0, Window.unboundedFollowing)
-    filled = [F.coalesce(F.col(c), F.last(c, True).over(back), F.first(c, True).over(ahead),
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = [F.coalesce(F.col(c), F.last(c, True).over(back), F.first(c, True).over(whole),
                          F.lit(0.0)).alias(c) for c in columns]
     return df.select(*keys, "date", *filled)
 
@@ -361,7 +369,7 @@ def stock_to_sales_ratio(series: DataFrame, snapshot: DataFrame) -> DataFrame:
     m = F.avg(_q()).over(trailing(ITEM, 7))
     return (series.join(stock, "item_id", "left")
             .select("item_id", "date",
-                    (F.coalesce(F.col("_stock"), F.lit(0.0)) / (m + 1)).alias("stock_to_sales_ratio")))
+                    per_unit_sold(F.coalesce(F.col("_stock"), F.lit(0.0)), m).alias("stock_to_sales_ratio")))
 
 
 def item_popularity_velocity(series: DataFrame) -> DataFrame:
@@ -386,7 +394,8 @@ def item_popularity_velocity(series: DataFrame) -> DataFrame:
            .otherwise(0))
     return j.select("item_id", "total_qty", (F.col("_avg_rank") / F.col("_n")).alias("popularity_pct"),
                     vel.alias("velocity_class"),
-                    (1 / (1 + F.col("_s") / (F.col("_m") + 1))).alias("sales_consistency"))
+                    F.coalesce(F.try_divide(F.lit(1.0), 1 + per_unit_sold(F.col("_s"), F.col("_m"))), F.lit(0.0))
+                    .alias("sales_consistency"))
 
 
 # --- model input tables ------------------------------------------------------------
@@ -478,7 +487,7 @@ def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: Data
     vol_trend = []
     for n in (7, 30):
         fr = trailing(keys, n)
-        vol_trend.append((F.coalesce(F.stddev_samp(q).over(fr), F.lit(0.0)) / (F.avg(q).over(fr) + 1))
+        vol_trend.append(per_unit_sold(F.coalesce(F.stddev_samp(q).over(fr), F.lit(0.0)), F.avg(q).over(fr))
                          .alias(f"volatility_{n}"))
     for n in (7, 14):
         fr = trailing(keys, n)
@@ -491,8 +500,8 @@ def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: Data
                    *vol_trend).drop("_pos")
     lag_names = [f"lag_{k}" for k in LAGS]
     fill_w = w.rowsBetween(Window.unboundedPreceding, 0)
-    ahead = w.rowsBetween(0, Window.unboundedFollowing)
-    s3 = s2.select(*[F.coalesce(F.col(c), F.last(c, True).over(fill_w), F.first(c, True).over(ahead),
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    s3 = s2.select(*[F.coalesce(F.col(c), F.last(c, True).over(fill_w), F.first(c, True).over(whole),
                                 F.lit(0.0)).alias(c) if c in lag_names else F.col(c) for c in s2.columns])
     dates = sales_dates(series)
     per_date = campaign_features(dates, campaigns).select(
@@ -507,6 +516,6 @@ def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: Data
     out = (s3.join(F.broadcast(per_date), "date", "left")
            .join(inv, "item_id", "left").join(price, "item_id", "left").join(pop, "item_id", "left")
            .join(rec, "item_id", "left").join(stock, "item_id", "left"))
-    out = out.withColumn("stock_to_sales_ratio", F.coalesce(F.col("_stock"), F.lit(0.0)) / (F.col("mean_7") + 1)) \
+    out = out.withColumn("stock_to_sales_ratio", per_unit_sold(F.coalesce(F.col("_stock"), F.lit(0.0)), F.col("mean_7"))) \
         .drop("_stock")
     return out.na.fill(0)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.sources.tables import SCHEMAS, read_table_status
+from larder.sources.tables import SCHEMAS, normalize, read_table_status
 
 # Key-column rules tried in order; the first whose columns all exist wins.
 KEY_RULES = (("id",), ("order_id", "item_id"), ("report_date", "item_id"), ("menu_item_id", "ingredient_id"),
@@ -19,7 +19,10 @@ KEY_RULES = (("id",), ("order_id", "item_id"), ("report_date", "item_id"), ("men
 
 
 def load_summary(spark: SparkSession, root: str, tables=tuple(SCHEMAS), fmt: str = "parquet") -> DataFrame:
-    """Rows, declared columns and load status per table; missing tables never stop the job."""
+    """Rows, declared columns and load status per table; missing tables never stop the job.
+
+    The rows counted are those of the normalized view that later jobs read.
+    """
     parts = []
     for name in tables:
         df, found = read_table_status(spark, root, name, fmt)
@@ -28,7 +31,7 @@ def load_summary(spark: SparkSession, root: str, tables=tuple(SCHEMAS), fmt: str
             parts.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("rows"),
                                                F.lit(ncols).alias("columns"), F.lit("missing").alias("status")))
             continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+        parts.append(normalize(df).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows", F.lit(ncols).alias("columns"),
             F.when(F.col("rows") > 0, "loaded").otherwise("empty").alias("status")))
     return reduce(DataFrame.unionByName, parts)

@@ -121,7 +121,7 @@ def top_selling_items(sale_lines: DataFrame, items: DataFrame, k: int = 10) -> D
     totals = sale_lines.groupBy("item_id").agg(F.sum(_z("quantity")).alias("quantity_sold"))
     top = totals.orderBy(F.desc("quantity_sold"), F.asc("item_id")).limit(k)
     w = Window.orderBy(F.desc("quantity_sold"), F.asc("item_id"))
-    return (top.join(F.broadcast(catalog_titles(items)), "item_id", "left")
+    return (top.join(catalog_titles(items), "item_id", "left")
             .select(F.row_number().over(w).alias("rank"), "item_id",
                     F.col("item_title").alias("title"), "quantity_sold"))
 
@@ -177,8 +177,11 @@ def sales_by_period(series: DataFrame, period: str = "W") -> DataFrame:
                     F.coalesce(F.col("quantity_sold"), F.lit(0.0)).alias("quantity_sold")))
 
 
-def distinct_orders_approx(sale_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct closed orders per place, item and day (no distinct shuffle)."""
+def distinct_orders_approx(sale_lines: DataFrame, rsd: float = 0.03) -> DataFrame:
+    """HyperLogLog++ distinct closed orders per place, item and day (no distinct shuffle).
+
+    A sketch takes about 1.5 kB at 3 % error; at 1 % it would take 13 kB for every group.
+    """
     return (sale_lines.groupBy("place_id", "item_id", "date")
             .agg(F.approx_count_distinct("order_id", rsd).alias("approx_orders")))
 
@@ -198,9 +201,8 @@ def menu_engineering_quadrants(sale_lines: DataFrame, items: DataFrame) -> DataF
               .groupBy(F.col("id").alias("item_id"))
               .agg(F.first(F.col("price") - F.col("unit_cost")).alias("unit_margin")))
     j = units.join(margin, "item_id")
-    w = Window.partitionBy("place_id")
-    j = (j.withColumn("avg_units", F.avg("units").over(w))
-         .withColumn("avg_margin", F.avg("unit_margin").over(w)))
+    means = j.groupBy("place_id").agg(F.avg("units").alias("avg_units"), F.avg("unit_margin").alias("avg_margin"))
+    j = j.join(means.withColumnRenamed("place_id", "_place"), F.col("place_id").eqNullSafe(F.col("_place")))
     hi_u = F.col("units") >= F.col("avg_units")
     hi_m = F.col("unit_margin") >= F.col("avg_margin")
     quad = (F.when(hi_u & hi_m, "star").when(hi_u, "plowhorse").when(hi_m, "puzzle")

@@ -28,7 +28,7 @@ def test_scalar_helpers(spark):
     assert row.up == pytest.approx(50.0) and row.down == pytest.approx(-25.0) and row.zero is None
     assert (row.c40, row.c60, row.c80, row.c95) == ("poor", "fair", "good", "excellent")
     assert row.dkk == "DKK 1,250.50" and row.usd == "USD 1,250.50"
-    assert row.san == "my-sales--csv" and row.key == "order_items"
+    assert row.san == "my-sales-csv" and row.key == "order_items"
     assert row.e1 and not row.e2 and row.dn == "Item 7" and row.nan is None and row.num == 2.5
 
 
