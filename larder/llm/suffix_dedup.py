@@ -28,7 +28,7 @@ from larder.sinks import run_folder
 # Perfect difference sets: each non-zero number modulo v is the difference of one pair.
 COVERS = {7: [0, 1, 3], 13: [0, 1, 3, 9], 57: [0, 1, 6, 15, 22, 26, 45, 55],
           133: [0, 1, 25, 30, 40, 46, 53, 96, 100, 114, 122, 131]}
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 NAMES_PER_GROUP = 1 << 19
 
 
@@ -201,7 +201,7 @@ def repeated_strings(df: DataFrame, window: int = 400, text: str = "text", chunk
 
     def name_samples(batches):
         for rows in batches:
-            for row in rows.select(["chunk", "text", "lengths"]).to_pylist():
+            for row in _one_by_one(rows):
                 yield dealt(row["chunk"], Chunk(row["text"], row["lengths"], window).samples()[1], 40, 5)
 
     def kept_samples(row: dict, chunk: Chunk) -> np.ndarray:
@@ -210,7 +210,7 @@ def repeated_strings(df: DataFrame, window: int = 400, text: str = "text", chunk
 
     def name_suffixes(batches):
         for rows in batches:
-            for row in rows.to_pylist():
+            for row in _one_by_one(rows):
                 chunk = Chunk(row["text"], row["lengths"], window)
                 yield dealt(row["chunk"], chunk.suffixes(kept_samples(row, chunk))[1], 64, 8)
 
@@ -218,7 +218,7 @@ def repeated_strings(df: DataFrame, window: int = 400, text: str = "text", chunk
         out = pa.schema([("k1", pa.int64()), ("k2", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                          ("kept", pa.binary())])
         for rows in batches:
-            for row in rows.to_pylist():
+            for row in _one_by_one(rows):
                 chunk = Chunk(row["text"], row["lengths"], window)
                 at, names = chunk.suffixes(kept_samples(row, chunk))
                 again = at[_repeated(names, 64, buckets, row["buckets2"], row["found2"])]
@@ -241,6 +241,12 @@ def repeated_strings(df: DataFrame, window: int = 400, text: str = "text", chunk
         .mapInArrow(remove, "k1 bigint, k2 bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
+def _one_by_one(rows: pa.RecordBatch):
+    """The rows as dictionaries; only one chunk at a time is copied out of the batch."""
+    for i in range(len(rows)):
+        yield rows.slice(i, 1).to_pylist()[0]
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
