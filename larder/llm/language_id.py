@@ -108,7 +108,7 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int =
     return model
 
 
-def _calibrate(model: LanguageModel, held: list, accuracy: float = 0.99) -> None:
+def _calibrate(model: LanguageModel, held: list, accuracy: float = 0.95) -> None:
     """Temperature by likelihood; the lowest threshold above which predictions are ``accuracy`` right."""
     table = model.bucket_scores()
     means = np.array([share @ table[ids] for _, ids, share in held])
