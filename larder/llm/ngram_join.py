@@ -2,7 +2,8 @@
 
 Two sets with a Jaccard similarity of at least s differ in a bounded number d of members.
 Split by hash into more than d parts, they agree on a part, so equal parts bring together
-every pair that can link.  Within such a block, documents are searched with inverted
+every pair that can link.  For large sets at a low similarity, min-hash signatures can do so with
+fewer values (see ``similar_groups``).  Within such a block, documents are searched with inverted
 lists: a partner must occur on at least T lists.  Short lists are merged, and the longest
 ones only probed for the candidates that remain (DivideSkip).
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +43,42 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(out)
 
 
+class Bands:
+    """Min-hash signatures; two sets of at least the given similarity share none with chance ``miss``."""
+
+    ROWS = 5
+
+    def __init__(self, similarity: Fraction, miss: float):
+        self.count = math.ceil(math.log(miss) / math.log1p(-float(similarity) ** self.ROWS))
+        seeds = np.arange(1, self.count * self.ROWS + 1, dtype=np.uint64)
+        self.factors = (mix(seeds, MIX_A) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        self.masks = (mix(seeds, MIX_B) >> np.uint64(32)).astype(np.uint32)
+
+    def signatures(self, members: np.ndarray) -> np.ndarray:
+        least = np.full(len(self.masks), 2**32 - 1, np.uint32)
+        short = (mix(members, MIX_B) >> np.uint64(32)).astype(np.uint32)
+        for start in range(0, len(short), 256):
+            hashed = (short[start:start + 256, None] ^ self.masks) * self.factors
+            np.minimum(least, hashed.min(axis=0), out=least)
+        out = np.arange(self.count, dtype=np.uint64)
+        for row in least.reshape(self.count, self.ROWS).T:
+            out = mix(out, row.astype(np.uint64))
+        return out
+
+
 class Partition:
-    """Signatures such that two sets of at least the given similarity share one."""
+    """Signatures such that two sets of at least the given similarity share one.
+
+    Their number grows with the set.  Where it would exceed that of ``bands``, these are used.
+    """
 
     RATIO = 1.5
 
-    def __init__(self, similarity: Fraction):
+    def __init__(self, similarity: Fraction, bands: Bands | None = None):
         self.similarity = similarity
+        self.bands = bands
 
+    @cache
     def _parts(self, level: int) -> tuple[int, int]:
         """The most members in which two sets of this size class may differ, and a number of parts."""
         low, high = math.ceil(self.RATIO ** level), math.ceil(self.RATIO ** (level + 1))
@@ -78,6 +108,9 @@ class Partition:
         largest = math.floor(len(members) / self.similarity)
         for k in range(level, self.level(largest) + 1):
             most, parts = self._parts(k)
+            if self.bands and most >= self.bands.count:  # so do all larger size classes
+                out.append(self.bands.signatures(members))
+                break
             for turn in range(64):
                 salt = np.uint64(k * 64 + turn + 1)
                 part = mix(members, salt) % np.uint64(parts)
@@ -147,14 +180,17 @@ def links_in_block(sets: list[np.ndarray], similarity: Fraction, split: int | No
 
 
 def similar_groups(df: DataFrame, words: int = 5, similarity: str = "0.8", key: str = "doc_id",
-                   text: str = "text", block_members: int = BLOCK_MEMBERS) -> DataFrame:
+                   text: str = "text", block_members: int = BLOCK_MEMBERS, miss: float = 0) -> DataFrame:
     """One row per row of ``df``: key, n_shingles and component_id.
 
+    Every link is found.  At lower similarities large sets need hundreds of signatures for
+    that; a small ``miss``, the accepted chance of overlooking any one link, bounds them.
+
     Rows belong to one component if a chain of links joins them; its smallest key names it.
     Rows that share a key are judged by their own texts.
     """
     spark, limit = df.sparkSession, Fraction(similarity)
-    folder, scheme = run_folder(spark, "similar-groups"), Partition(Fraction(similarity))
+    folder, scheme = run_folder(spark, "similar-groups"), Partition(limit, Bands(limit, miss) if miss else None)
     signed_schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()),
                                ("parts", pa.list_(pa.int64()))])
     texts = keyed_texts(df, key, text).select(F.col("key").cast("long").alias("key"), "text")

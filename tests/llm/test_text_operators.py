@@ -86,6 +86,26 @@ def test_parts_agree_for_every_pair_that_links():
                 assert len(np.intersect1d(scheme.signatures(np.unique(a)), scheme.signatures(np.unique(b))))
 
 
+def test_min_hashes_bring_long_similar_texts_together(spark):
+    rng = random.Random(5)
+    rows = []
+    for first in range(0, 40, 2):
+        words = [str(rng.random()) for _ in range(900)]
+        changed = words.copy()
+        for at in range(10, 900, 90 if first % 4 else 15):
+            changed[at] = "x"
+        rows += [" ".join(words), " ".join(changed)]
+    sets = [ngram_join.shingles(t.encode(), 5) for t in rows]
+    limit = Fraction("0.8")
+    bands = ngram_join.Bands(limit, 1e-12)
+    assert all(len(ngram_join.Partition(limit, bands).signatures(s)) == bands.count for s in sets)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_groups(frame(spark, rows), miss=1e-12).collect()}
+    for a in range(0, 40, 2):
+        common, union = len(np.intersect1d(sets[a], sets[a + 1])), len(np.union1d(sets[a], sets[a + 1]))
+        assert found[a] == a and found[a + 1] == (a if common * 5 >= union * 4 else a + 1)
+    assert len(set(found.values())) == 30
+
+
 def test_language_model_adds_up(spark):
     df = frame(spark, texts(40))
     scorer = language_model.Scorer(language_model.train(df))
