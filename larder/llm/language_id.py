@@ -154,7 +154,7 @@ def labelled_examples(df: DataFrame, per_language: int, text: str, label: str) -
 
     found = rows.where(draw < part[F.col(label)]).select(F.col(label).alias("label"), utf8(text).alias("text")) \
         .mapInArrow(shares, "label string, ids binary, share binary").collect()
-    return [(r.label, np.frombuffer(r.ids, "<u2"), np.frombuffer(r.share, "<f4").astype(np.float64))
+    return [(r.label, np.frombuffer(r.ids, "<u2"), np.frombuffer(r.share, "<f4"))
             for r in sorted(found)]
 
 
