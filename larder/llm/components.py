@@ -13,6 +13,11 @@ def _least(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
 
 
+def _each(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Several edges ``a``-``b`` from each row, without planning its source more than once."""
+    return df.select(F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])))
+
+
 def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """(node, component) for every node of the edges ``a``-``b``; the smallest node names the component.
 
@@ -24,13 +29,12 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     spark = edges.sparkSession
     folder = folder or run_folder(spark, "components")
     current = edges.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).where("a <> b").distinct()
+    current = write_and_reload(current, f"{folder}/edges")
     state, turn = None, 0
     while True:
-        both = current.select("a", "b").union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        small = large.join(_least(large), "a")
-        small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
+        both = _each(current, ("a", "b"), ("b", "a"))
+        large = _each(both.join(_least(both), "a").where("b > a"), ("b", "m")).where("a <> b").distinct()
+        small = _each(large.join(_least(large), "a"), ("b", "m"), ("a", "m"))
         current = write_and_reload(small.where("a <> b").distinct(), f"{folder}/{turn}")
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
