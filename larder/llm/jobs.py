@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, decontamination, embedding_dedup, html_extraction, labelled_pages, language_id, \
-    language_model, ngram_join, suffix_dedup, warc
+from larder.llm import byte_bpe, chunk_dedup, decontamination, embedding_dedup, html_extraction, labelled_pages, \
+    language_id, language_model, ngram_join, suffix_dedup, warc
 from larder.llm.arrays import utf8
 from larder.sinks import run_folder
 
@@ -67,6 +67,25 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
         .select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 
 
+def repeated_chunk_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and which documents hold those first.
+
+    A copy of a whole document loses everything; rows that repeat an id with its text are no copies.
+    """
+    documents = _table(spark, root, "documents")
+    cut = chunk_dedup.repeated_chunks(documents) \
+        .select("k1", "k2", "id", "n_removed", "n_spans", "holders", F.sha2("kept", 256).alias("kept_sha256"))
+    whole = documents.select("doc_id", *suffix_dedup.text_keys(), F.length(utf8("text")).cast("long").alias("n_bytes"),
+                             F.sha2(utf8("text"), 256).alias("sha"))
+    copy = F.col("kept_sha256").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("id"))
+    return whole.join(cut, ["k1", "k2"], "left").select(
+        "doc_id", "n_bytes",
+        F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(copy, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
+        F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.coalesce("kept_sha256", "sha")).alias("kept_sha256"),
+        F.when(copy, F.array("id")).otherwise(F.coalesce("holders", F.array().cast("array<bigint>"))).alias("first_held_by"))
+
+
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document lies in strings of 400 bytes that start elsewhere too."""
     documents = _table(spark, root, "documents")
