@@ -42,9 +42,12 @@ def sanitize_name(name) -> Column:
 
 
 def dataset_key(name) -> Column:
-    """Dataset key from a file or table name: '.csv' dropped, punctuation to '_', lower case."""
-    s = F.regexp_replace(F.lower(F.trim(_c(name))), r"\.csv$", "")
-    return F.regexp_replace(F.regexp_replace(s, "[^a-z0-9]+", "_"), "^_+|_+$", "")
+    """Dataset key from a file or table name: lower case, without '.csv' and punctuation.
+
+    Blanks, hyphens and underscores inside the name stay; a missing name gives an empty key.
+    """
+    s = F.regexp_replace(F.lower(F.coalesce(_c(name), F.lit(""))), r"\.csv$", "")
+    return F.regexp_replace(F.regexp_replace(s, r"[^a-z0-9_\s-]", ""), r"^\s+|\s+$", "")
 
 
 def looks_like_email(text) -> Column:

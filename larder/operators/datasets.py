@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import checkpoint_dir
+
 CATALOG_COLUMNS = ["id", "title", "type", "manage_inventory", "price", "unit_cost", "shelf_life_days",
                    "stock_unit"]
 EDIT_FIELDS = ["title", "type", "manage_inventory", "price", "unit_cost", "shelf_life_days"]
@@ -89,6 +91,7 @@ def ordinal_positions(df: DataFrame, order_cols: list[str], name: str = "positio
     and each row's position is its partition's offset plus its index inside the
     partition.  Only the per-partition counts meet in one place.
     """
+    checkpoint_dir(df.sparkSession)
     parts = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_mono", F.monotonically_increasing_id())

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from larder.functions.calendar import (calendar_columns, calendar_exprs, danish_holiday_columns,
                                        season_proxy_columns, us_holiday_columns, us_holiday_table,
                                        us_holidays_near)
+from larder.operators.datasets import ordinal_positions
 from larder.operators.inventory import item_price_profile
 from larder.sources.tables import epoch_to_date
 
@@ -290,26 +291,13 @@ def future_rows(series: DataFrame, days_ahead: int = 7) -> DataFrame:
                 F.lit(0.0).alias("quantity_sold"))
 
 
-def global_positions(df: DataFrame, order_within=("place_id", "item_id")) -> DataFrame:
-    """0-based position of every row in (date, *order_within) order, without a global sort.
+def time_series_folds(features: DataFrame, folds: int = 5) -> DataFrame:
+    """Expanding time-ordered folds: fold k tests the k-th of the last ``folds`` blocks.
 
-    Rows per date are counted (one row per calendar day), their running offsets
-    computed on that small table, and each date's rows numbered in parallel.
+    Only the keys are read, so any table with one row per place, item and day serves.
     """
-    per_day = df.groupBy("date").agg(F.count(F.lit(1)).alias("_n_day"))
-    offsets = per_day.select(
-        "date", (F.sum("_n_day").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"), "_n_day")
-    rn = F.row_number().over(Window.partitionBy("date").orderBy(*order_within))
-    return (df.join(F.broadcast(offsets), "date")
-            .withColumn("position", (F.coalesce(F.col("_offset"), F.lit(0)) + rn - 1).cast("long"))
-            .drop("_offset", "_n_day"))
-
-
-def time_series_folds(features: DataFrame, folds: int = 5) -> DataFrame:
-    """Expanding time-ordered folds: fold k tests the k-th of the last ``folds`` blocks."""
-    pos = global_positions(features.select("place_id", "item_id", "date"))
-    total = features.agg(F.count(F.lit(1)).alias("_total"))
+    pos = ordinal_positions(features.select("place_id", "item_id", "date"), ["date", "place_id", "item_id"])
+    total = pos.agg((F.coalesce(F.max("position"), F.lit(-1)) + 1).alias("_total"))
     j = pos.crossJoin(F.broadcast(total))
     t = F.floor(F.col("_total") / (folds + 1))
     start = F.col("_total") - folds * t

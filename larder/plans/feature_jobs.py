@@ -379,8 +379,8 @@ FROM f"""
 
 
 def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
-    """Five expanding time-ordered validation folds over the base feature rows."""
-    return ops.time_series_folds(base_features_of(Tables(spark, root)))
+    """Five expanding time-ordered validation folds; daily sales have the base feature table's rows."""
+    return ops.time_series_folds(daily_sales_of(Tables(spark, root)))
 
 
 TIME_SERIES_FOLDS_SQL = "WITH " + DAILY_SALES_CTE + """,

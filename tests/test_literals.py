@@ -20,7 +20,7 @@ def test_scalar_helpers(spark):
         H.threshold_category(F.lit(40)).alias("c40"), H.threshold_category(F.lit(60)).alias("c60"),
         H.threshold_category(F.lit(80)).alias("c80"), H.threshold_category(F.lit(95)).alias("c95"),
         H.currency(F.lit(1250.50)).alias("dkk"), H.currency(F.lit(1250.50), "USD").alias("usd"),
-        H.sanitize_name(F.lit("  My Sales!.CSV ")).alias("san"), H.dataset_key(F.lit("Order Items.csv")).alias("key"),
+        H.sanitize_name(F.lit("  My Sales!.CSV ")).alias("san"), H.dataset_key(F.lit(" Order-Items (new) 2.CSV")).alias("key"),
         H.looks_like_email(F.lit("a@b.dk")).alias("e1"), H.looks_like_email(F.lit("a@bdk")).alias("e2"),
         H.display_name(F.lit(None).cast("string"), F.lit(7)).alias("dn"),
         H.to_number(F.lit("NaN")).alias("nan"), H.to_number(F.lit("2.5")).alias("num")).first()
@@ -28,7 +28,7 @@ def test_scalar_helpers(spark):
     assert row.up == pytest.approx(50.0) and row.down == pytest.approx(-25.0) and row.zero is None
     assert (row.c40, row.c60, row.c80, row.c95) == ("poor", "fair", "good", "excellent")
     assert row.dkk == "DKK 1,250.50" and row.usd == "USD 1,250.50"
-    assert row.san == "my-sales-csv" and row.key == "order_items"
+    assert row.san == "my-sales-csv" and row.key == "order-items new 2"
     assert row.e1 and not row.e2 and row.dn == "Item 7" and row.nan is None and row.num == 2.5
 
 
