@@ -9,7 +9,7 @@ text the one farthest to the left.  Later ones go where such chunks follow each
 ``least_run`` bytes; shorter runs are common phrases and stay.  So no content is lost, and a
 text without long repeats keeps every byte.
 
-Equal texts are worked on once.  Null and empty texts have no chunks.
+Equal texts are worked on once and found at any length, so copies of a short text are known too.  Null and empty texts have no chunks.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ def repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text", leas
     """
     spark, folder = df.sparkSession, run_folder(df.sparkSession, "repeated-chunks")
     texts = df.select(*text_keys(text), F.col(key).cast("bigint").alias("id"), utf8(text).alias("text")) \
-        .where(F.length("text") >= least_run).groupBy("k1", "k2") \
+        .where(F.length("text") > 0).groupBy("k1", "k2") \
         .agg(F.first("text").alias("text"), F.coalesce(F.min("id"), F.lit(NO_ID)).alias("id"), F.count("*").alias("copies"))
     size = df.agg(F.sum(F.length(utf8(text)))).first()[0] or 0
     table = "repeated_chunks_" + folder.rpartition("-")[2]

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
-from larder.llm import chunk_dedup
+from larder.llm import chunk_dedup, jobs
 from larder.llm.suffix_dedup import text_keys
+from larder.sinks import run_folder
 from tests.llm.test_text_operators import frame, texts
 
 
@@ -19,7 +20,7 @@ def replay(rows, least_run):
     seen, left = set(), {}
     for raw in dict.fromkeys((t or "").encode() for t in rows):
         kept, run = [], []
-        for piece in [*(pieces(raw) if len(raw) >= least_run else []), None]:
+        for piece in [*pieces(raw), None]:
             if piece in seen:
                 run.append(piece)
                 continue
@@ -29,7 +30,7 @@ def replay(rows, least_run):
             if piece is not None:
                 kept.append(piece)
                 seen.add(piece)
-        left[raw] = b"".join(kept) if len(raw) >= least_run else raw
+        left[raw] = b"".join(kept)
     return left
 
 
@@ -66,3 +67,14 @@ def test_rows_without_ids_and_with_equal_ids(spark):
     assert sum(x.n_removed for x in found) > len(b) + len(a) - 200
     # Texts without an id come last, so the one with an id holds the passage.
     assert [x.holders for x in found if x.id is None] == [[5]]
+
+
+def test_copies_of_short_texts_are_found(spark):
+    df = spark.createDataFrame([(3, "Thank you."), (8, "Thank you."), (9, "Thank you!"), (5, "Thank you."), (6, ""), (7, "")],
+                               "doc_id long, text string")
+    found = chunk_dedup.repeated_chunks(df).collect()
+    assert [(x.id, x.n_removed, bytes(x.kept)) for x in found] == [(3, 0, b"Thank you.")]
+    folder = run_folder(spark, "test")
+    df.write.parquet(f"{folder}/documents.parquet")
+    rows = {x.doc_id: (x.n_removed, x.first_held_by) for x in jobs.repeated_chunk_removal(spark, folder).collect()}
+    assert rows == {3: (0, []), 5: (10, [3]), 6: (0, []), 7: (0, []), 8: (10, [3]), 9: (0, [])}
