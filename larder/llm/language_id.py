@@ -3,7 +3,11 @@
 Byte n-grams of a text are hashed to buckets, each bucket has an embedding, and a linear
 softmax reads the mean embedding.  Both are trained by stochastic gradient descent on a
 bounded sample of labelled rows (``per_language`` of each label, about that many).
-A fifth of the sample calibrates the confidence and the rejection threshold.
+A fifth of the sample calibrates the confidence and the rejection thresholds: a text is
+accepted if its confidence is above that of the least confident ``LOST`` of the right predictions
+for its language.  So nearly all texts in a learnt language pass, while other languages and random
+letters mostly don't.  With fewer than two languages there is nothing to compare, and every text
+with a letter is accepted.
 
 Null texts and texts without a letter get ``und`` and score 0 and are rejected.  Rows
 without a label are never learnt from.  Without any labelled row, every text is ``und``.
@@ -24,6 +28,7 @@ from larder.llm.arrays import slices, utf8, binary_parts
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3, 4)
 UNKNOWN = "und"
+LOST = 0.005
 PREDICTED = "struct<lang: string, score: double, accepted: boolean>"
 _LETTER = re.compile(r"[^\W\d_]")
 # Letters in lower case; ASCII digits, signs and white space all count as a word edge.
@@ -48,7 +53,11 @@ class LanguageModel:
     embeddings: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
-    threshold: float = 0.0
+    thresholds: np.ndarray | None = None
+
+    def __post_init__(self):
+        if self.thresholds is None:
+            self.thresholds = np.zeros(len(self.labels))
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
         """Calibrated probabilities from the mean bucket scores of some texts."""
@@ -108,8 +117,8 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int =
     return model
 
 
-def _calibrate(model: LanguageModel, held: list, accuracy: float = 0.95) -> None:
-    """Temperature by likelihood; the lowest threshold above which predictions are ``accuracy`` right."""
+def _calibrate(model: LanguageModel, held: list) -> None:
+    """Temperature by likelihood; for each language, the threshold that rejects ``LOST`` of its right predictions."""
     table = model.bucket_scores()
     means = np.array([share @ table[ids] for _, ids, share in held])
     truth = np.array([model.labels.index(label) for label, _, _ in held])
@@ -122,10 +131,10 @@ def _calibrate(model: LanguageModel, held: list, accuracy: float = 0.95) -> None
     model.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
     found = model.probabilities(means)
     best, right = found.max(axis=1), found.argmax(axis=1) == truth
-    order = np.argsort(best)
-    good = np.cumsum(right[order][::-1])[::-1] / np.arange(len(held), 0, -1)
-    enough = np.flatnonzero(good >= accuracy)
-    model.threshold = 0.0 if not len(enough) or enough[0] == 0 else float(best[order[enough[0]]])
+    # A language without a right prediction takes the threshold of all; without any, nothing is accepted.
+    model.thresholds[:] = np.quantile(best[right], LOST, method="lower") if right.any() else np.inf
+    for i in np.unique(truth[right]):
+        model.thresholds[i] = np.quantile(best[right & (truth == i)], LOST, method="lower")
 
 
 def labelled_examples(df: DataFrame, per_language: int, text: str, label: str) -> list:
@@ -171,15 +180,16 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> Column:
     def predicted(texts: pa.Array) -> pa.Array:
         model, table = shared.value
         data, offsets = binary_parts(texts)
-        letters = np.array([bool(model.labels) and _LETTER.search(t.as_py().decode("utf-8", "replace")) is not None
-                            for t in texts], bool)
-        if not len(letters) or not model.labels:
-            names, score = [UNKNOWN] * len(letters), np.zeros(len(letters))
+        accepted = np.array([bool(model.labels) and _LETTER.search(t.as_py().decode("utf-8", "replace")) is not None
+                             for t in texts], bool)
+        if not len(accepted) or not model.labels:
+            names, score = [UNKNOWN] * len(accepted), np.zeros(len(accepted))
         else:
             found = model.probabilities(mean_scores(data, offsets, table))
-            names = np.where(letters, np.array(model.labels, object)[found.argmax(axis=1)], UNKNOWN).tolist()
-            score = np.where(letters, found.max(axis=1), 0.0)
-        accepted = letters & (score >= model.threshold)
+            best = found.argmax(axis=1)
+            names = np.where(accepted, np.array(model.labels, object)[best], UNKNOWN).tolist()
+            score = np.where(accepted, found.max(axis=1), 0.0)
+            accepted &= score >= model.thresholds[best]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64()),
                                            pa.array(accepted)], ["lang", "score", "accepted"])
 

@@ -153,6 +153,20 @@ def test_language_is_found_and_letterless_text_rejected(spark):
     assert all(found[i].lang == "und" and found[i].score == 0 and not found[i].accepted for i in (900, 901, 902))
 
 
+def test_unlearnt_languages_are_rejected(spark):
+    # Made-up languages: each has its own 60 words; "c" and random letters are never learnt.
+    r = random.Random(6)
+    words = {k: ["".join(r.choices(letters, k=r.randint(2, 7))) for _ in range(60)]
+             for k, letters in (("a", "aeilmnorst"), ("b", "aeghknrtuw"), ("c", "aijklopsuy"))}
+    rows = [(i, " ".join(r.choices(words["abc"[i % 3]], k=40)), "abc"[i % 3]) for i in range(1800)]
+    rows += [(i, " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(40)), "-") for i in range(1800, 2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learn(df.where("doc_id < 1200 and lang in ('a', 'b')"))
+    found = df.where("doc_id >= 1200").select("lang", language_id.predict(df, model)["accepted"].alias("accepted")).collect()
+    share = {k: np.mean([x.accepted for x in found if x.lang == k]) for k in "abc-"}
+    assert min(share["a"], share["b"]) > 0.97 and max(share["c"], share["-"]) < 0.1
+
+
 def test_main_text_on_unseen_layouts():
     field = html_extraction.train(labelled_pages())
     right = total = 0
