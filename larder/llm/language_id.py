@@ -2,7 +2,7 @@
 
 Byte n-grams of a text are hashed to buckets, each bucket has an embedding, and a linear
 softmax reads the mean embedding.  Both are trained by stochastic gradient descent on a
-bounded sample of labelled rows (``per_language`` of each label, about that many).
+bounded sample of labelled texts (``per_language`` of each label, about that many).
 A fifth of the sample calibrates the confidence and the rejection thresholds: a text is
 accepted if its confidence is above that of the least confident ``LOST`` of the right predictions
 for its language.  So nearly all texts in a learnt language pass, while other languages and random
@@ -138,9 +138,12 @@ def _calibrate(model: LanguageModel, held: list) -> None:
 
 
 def labelled_examples(df: DataFrame, per_language: int, text: str, label: str) -> list:
-    """Hashed n-gram shares of the sampled rows, once for the whole text and once for an excerpt."""
+    """Hashed n-gram shares of the sampled texts, once for the whole text and once for an excerpt.
+
+    Copies count once, so they neither keep a language's other texts out nor enlarge the sample.
+    """
     rows = df.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy(label).agg(F.countDistinct(F.xxhash64(text))).collect()}
     if not counts:
         return []
     part = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
@@ -162,13 +165,13 @@ def labelled_examples(df: DataFrame, per_language: int, text: str, label: str) -
                                              schema=schema)
 
     found = rows.where(draw < part[F.col(label)]).select(F.col(label).alias("label"), utf8(text).alias("text")) \
-        .mapInArrow(shares, "label string, ids binary, share binary").collect()
+        .distinct().mapInArrow(shares, "label string, ids binary, share binary").collect()
     return [(r.label, np.frombuffer(r.ids, "<u2"), np.frombuffer(r.share, "<f4"))
             for r in sorted(found)]
 
 
 def learn(df: DataFrame, per_language: int = 800, text: str = "text", label: str = "lang") -> LanguageModel:
-    """Train on about ``per_language`` rows of each label, drawn by a hash of the text."""
+    """Train on about ``per_language`` distinct texts of each label, drawn by a hash of the text."""
     return train(labelled_examples(df, per_language, text, label))
 
 

@@ -167,6 +167,12 @@ def test_unlearnt_languages_are_rejected(spark):
     assert min(share["a"], share["b"]) > 0.97 and max(share["c"], share["-"]) < 0.1
 
 
+def test_copies_neither_crowd_out_nor_enlarge_the_language_sample(spark):
+    rows = [(f"text number {i}", "a") for i in range(40)] + [(t, "a") for t in ("copy one", "copy two") for _ in range(2000)]
+    found = language_id.labelled_examples(spark.createDataFrame(rows, "text string, lang string"), 42, "text", "lang")
+    assert len(found) == 2 * 42
+
+
 def test_main_text_on_unseen_layouts():
     field = html_extraction.train(labelled_pages())
     right = total = 0
