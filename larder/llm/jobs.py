@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, chunk_dedup, decontamination, embedding_dedup, html_extraction, labelled_pages, \
-    language_id, language_model, ngram_join, suffix_dedup, warc
+from larder.llm import byte_bpe, chunk_dedup, decontamination, embedding_dedup, html_extraction, importance_resampling, \
+    labelled_pages, language_id, language_model, line_dedup, ngram_join, suffix_dedup, warc
 from larder.llm.arrays import utf8
 from larder.sinks import run_folder
 
@@ -116,3 +116,30 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draws a tenth of the longer documents, those with the benchmark's vocabulary being likelier."""
+    return importance_resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more share."""
+    return line_dedup.without_common_lines(_table(spark, root, "documents").select("doc_id", "text")) \
+        .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+# What common_line_removal returns.
+COMMON_LINE_REMOVAL_SQL = """
+with texts as (select row_number() over () as doc, doc_id, string_split(coalesce(text, ''), chr(10)) as lines from documents),
+lines as (select doc, doc_id, unnest(lines) as line, unnest(range(len(lines))) as place from texts),
+keyed as (
+  select *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as key
+  from lines),
+common as (select key from keyed where key <> '' group by key having count(distinct doc) >= 10)
+select k.doc_id, count(*) as n_lines, count(c.key) as n_dropped,
+       sha256(coalesce(string_agg(k.line, chr(10) order by k.place) filter (where c.key is null), '')) as kept_sha256
+from keyed k left join common c using (key)
+group by k.doc, k.doc_id
+"""
