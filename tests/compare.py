@@ -7,16 +7,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from larder.sources.tables import TABLE_NAMES
-
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(root):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, file)}')")
     return con.execute(sql).df()
 
 
