@@ -8,7 +8,7 @@ Noise derived from the document's id turns the largest scores into a random draw
 Most features are made of few words.  The head of the vocabulary is sent to all tasks: the CRC
 state of each frequent word, and the bucket of each frequent pair.  Other features are hashed
 directly, so the head saves time but never changes a result.  Its size is bounded by
-``HEAD_WORDS`` words and pairs of ``HEAD_BYTES`` bytes at most.
+``HEAD_WORDS`` words of ``HEAD_BYTES`` bytes, and as many pairs of them.
 
 Words are lower-case (A-Z only) and consist of ASCII letters, digits and all characters beyond
 ASCII.  Null, empty and word-less texts have no features and weight 0.  Rows that share an id get
@@ -88,10 +88,10 @@ def _texts(df: DataFrame, text: str) -> DataFrame:
 
 
 def _frequent(df: DataFrame, text: str, size: int, known: frozenset[bytes] | None = None) -> list[tuple]:
-    """The words that fill the head, or the pairs of ``known`` words that do.
+    """Words that make up more than 1 / size of all words, or pairs of ``known`` words that do.
 
-    A batch of texts only reports what makes up more than 1 / (4 * size) of its words, so no
-    more than 4 * size rows leave it, and a word or pair above that share overall is found.
+    There can't be more than ``size`` of them.  A batch of texts only reports those above a
+    quarter of that share, which bounds its rows; a word rarely seen in most batches may be missed.
     """
     def count(batches):
         schema = pa.schema([("first", pa.binary()), ("second", pa.binary()), ("n", pa.int64())])
@@ -107,12 +107,14 @@ def _frequent(df: DataFrame, text: str, size: int, known: frozenset[bytes] | Non
                 often = [(w, n) for w, n in found.items() if 4 * size * n > total]
                 if known is None:
                     often = [((w, None), n) for w, n in often if len(w) <= HEAD_BYTES]
-                if often:
-                    yield batch(schema, *zip(*[(first, second, n) for (first, second), n in often], strict=True))
-
-    return [(bytes(r.first), None if r.second is None else bytes(r.second)) for r in
-            _texts(df, text).mapInArrow(count, "first binary, second binary, n bigint").groupBy("first", "second")
-            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "first", "second").limit(size).collect()]
+                yield batch(schema, *zip((None, None, total), *[(*w, n) for w, n in often], strict=True))
+
+    folder = run_folder(df.sparkSession, "vocabulary")
+    counts = write_and_reload(_texts(df, text).mapInArrow(count, "first binary, second binary, n bigint")
+                              .groupBy("first", "second").agg(F.sum("n").alias("n")), f"{folder}/{known is None}")
+    total = counts.where("first is null").first()
+    return [(bytes(r.first), r.second and bytes(r.second)) for r in
+            counts.where(F.col("first").isNotNull() & (F.col("n") * size > total.n)).collect()] if total else []
 
 
 def learn_features(df: DataFrame, longest: int = 1, buckets: int = 10_000, text: str = "text",

@@ -54,7 +54,7 @@ def test_empty_tables(spark):
 def test_head_holds_the_frequent_words_and_changes_nothing(spark):
     rows = ["the cat sat on the mat", "the dog sat on " + "x" * 100] * 5
     df = frame(spark, rows)
-    small, large = (sampling.learn_features(df, longest=2, buckets=50, head=n) for n in (3, 1000))
+    small, large = (sampling.learn_features(df, longest=2, buckets=50, head=n) for n in (8, 1000))
     assert set(small.words) == {b"the", b"sat", b"on"} and (b"sat", b"on") in small.pairs
     assert len(large.words) == 6  # the long word stays outside
     assert np.array_equal(sampling.bucket_totals(df, small), sampling.bucket_totals(df, large))
