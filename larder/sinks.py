@@ -6,6 +6,7 @@ folder and the previous version stays in place.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -37,18 +38,23 @@ def write_report(df: DataFrame, base: str, name: str, run_stamp: str, fmt: str =
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def lasting_folder(spark: SparkSession, name: str, root: str) -> str:
+    """Where a job keeps what it derives from the tables in ``root`` from one run to the next."""
+    from larder.session import checkpoint_dir
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), name, source)
+
+
+def files_in(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files and folders in a folder of any store that Spark reads; none if it is missing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().getName() for s in fs.listStatus(path)} if fs.exists(path) else set()
+
+
 def _versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        m = re.fullmatch(r"version=(\d+)", status.getPath().getName())
-        if m:
-            found.append(int(m.group(1)))
-    return sorted(found)
+    found = (re.fullmatch(r"version=(\d+)", name) for name in files_in(spark, base))
+    return sorted(int(m.group(1)) for m in found if m)
 
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
