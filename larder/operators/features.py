@@ -415,17 +415,18 @@ BASE_FEATURES = ["day_of_week", "day_of_month", "week_of_year", "month", "quarte
                  "avg_price", "price_change", "order_count"]
 
 
-def base_feature_set(sales: DataFrame, keys=PLACE_ITEM) -> DataFrame:
+def base_feature_set(sales: DataFrame, keys=PLACE_ITEM, as_of_row: bool = False) -> DataFrame:
     """The 25 model features per series key and sales day (nulls replaced by 0).
 
     ``sales`` has the keys, date, quantity_sold, revenue and order_count (for
     place-item series it comes from ``sales_with_order_counts``).  Window
     features share one series window; the weekday mean is taken from seven
     conditional averages over the same partition, so the table costs one shuffle.
+    With ``as_of_row`` the weekday mean ends at the row, so nothing in a row depends on later sales.
     """
     keys = tuple(keys)
     w = series_window(keys)
-    whole = Window.partitionBy(*keys)
+    whole = w.rowsBetween(Window.unboundedPreceding, 0) if as_of_row else Window.partitionBy(*keys)
     q = _q()
     cal = calendar_exprs("date")
     avg_price = F.when(q > 0, F.col("revenue") / q).otherwise(0.0)
