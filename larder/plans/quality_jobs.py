@@ -84,5 +84,4 @@ def catalog_upsert(spark: SparkSession, root: str, catalog_base: str | None = No
     edits and the edit counts; the version that was read is left untouched.
     """
     base = catalog_base or os.path.join(sinks.run_folder(spark, "catalog"), "catalog_items")
-    daily_run.catalog_upsert_run(spark, root, base)
-    return spark.read.parquet(sinks.latest_version_path(spark, base))
+    return spark.read.parquet(daily_run.catalog_upsert_run(spark, root, base))

@@ -58,8 +58,9 @@ def _versions(spark: SparkSession, base: str) -> list[int]:
 
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
-    v = _versions(spark, base)
-    return os.path.join(base, f"version={v[-1]}") if v else None
+    """The newest version that was written completely, or None."""
+    paths = [os.path.join(base, f"version={v}") for v in _versions(spark, base)]
+    return next((p for p in reversed(paths) if "_SUCCESS" in files_in(spark, p)), None)
 
 
 def write_new_version(df: DataFrame, base: str) -> str:
