@@ -1,13 +1,16 @@
 """Positional item-name mapping and the daily run's reports."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from larder.growing_tables import GrowingTables
 from larder.operators.datasets import ordinal_positions
-from larder.plans import daily_run, inventory_jobs
-from tests.conftest import data_root
+from larder.plans import daily_run, decision_jobs, inventory_jobs, sales_jobs
+from larder.sinks import lasting_folder
 
 
 def test_ordinal_positions_are_a_dense_ranking(spark):
@@ -31,12 +34,24 @@ def test_item_name_mapping_pairs_by_position(spark, root):
     assert got["display_name"].notna().all()
 
 
-def test_daily_run_writes_each_report_once(spark):
-    root = data_root("sf0.001")
-    out = tempfile.mkdtemp(prefix="larder-reports-")
-    manifest = daily_run.daily_operations_report(spark, root, out_dir=out).toPandas()
-    assert set(manifest.report) == {"daily_sales", "demand_forecast", "inventory_snapshot", "expiry_risk",
-                                    "actions", "bundles", "prep_plan", "summary"}
-    assert manifest.loc[manifest.report == "summary", "rows"].iloc[0] == 1
-    for p in manifest.path:
-        assert os.path.isdir(p)
+def test_daily_run_writes_each_report_once(spark, root):
+    out, small = tempfile.mkdtemp(prefix="larder-reports-"), {"numTrees": 10, "maxDepth": 5}
+    manifest = daily_run.daily_operations_report(spark, root, out, **small).toPandas().set_index("report")
+    sales = sales_jobs.daily_sales(spark, root).toPandas()
+    latest, stock = sales.date.max(), inventory_jobs.inventory_snapshot(spark, root).count()
+    forecast = int((sales.date == latest).sum())
+    assert {k: v for k, v in manifest.row_count.items() if k not in ("bundles", "prep")} == {
+        "sales": len(sales), "forecast": forecast, "stock": stock, "risk": stock, "actions": stock, "summary": 1}
+    assert set(manifest.index) >= {"bundles", "prep"}
+    assert set(manifest.report_date) == {latest + dt.timedelta(days=1)}
+    reports = GrowingTables(spark, os.path.dirname(manifest.path["sales"]))
+    assert {name: reports.read(name).count() for name in manifest.index} == manifest.row_count.to_dict()
+    offered = {r.item_id for r in decision_jobs.complementary_items(spark, root).collect()}
+    cheaper = reports.read("actions").where("recommended_action in ('urgent_discount', 'bundle_promotion')").collect()
+    assert manifest.row_count["bundles"] == sum(r.item_id in offered for r in cheaper)
+
+    again = daily_run.daily_operations_report(spark, root, out, **small).toPandas().set_index("report")
+    assert again.sort_index().equals(manifest.sort_index())
+    assert reports.read("sales").count() == len(sales)
+    predictions = GrowingTables(spark, lasting_folder(spark, "predictions", root)).read("predictions")
+    assert predictions.where(F.col("run_id").startswith("daily report")).count() == forecast

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from larder import sinks
+from larder.growing_tables import GrowingTables
 from larder.operators import features, series_models
 from larder.plans import model_jobs, quality_jobs
 from larder.sources.tables import SCHEMAS
@@ -52,7 +53,8 @@ def test_predictions_accumulate(spark, tmp_path):
     forecast = spark.createDataFrame([(1, 2.0)], "item_id long, predicted_daily_demand double")
     path = str(tmp_path / "predictions")
     assert [model_jobs.append_predictions(forecast, path).count() for _ in range(2)] == [1, 1]
-    assert spark.read.parquet(path).count() == 2
+    assert [model_jobs.append_predictions(forecast, path, "monday").count() for _ in range(2)] == [1, 1]
+    assert GrowingTables(spark, path).read("predictions").count() == 3
 
 
 def test_features_of_a_series_that_starts_with_a_refund(spark):
