@@ -32,9 +32,13 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     current = write_and_reload(current, f"{folder}/edges")
     state, turn = None, 0
     while True:
+        # The minima are stored, so that a join can split the edges of a hub among tasks.
         both = _each(current, ("a", "b"), ("b", "a"))
-        large = _each(both.join(_least(both), "a").where("b > a"), ("b", "m")).where("a <> b").distinct()
-        small = _each(large.join(_least(large), "a"), ("b", "m"), ("a", "m"))
+        least = write_and_reload(_least(both), f"{folder}/{turn}-least-of-all")
+        large = _each(both.join(least, "a").where("b > a"), ("b", "m")).where("a <> b").distinct()
+        large = write_and_reload(large, f"{folder}/{turn}-large")
+        least = write_and_reload(_least(large), f"{folder}/{turn}-least-of-large")
+        small = _each(large.join(least, "a"), ("b", "m"), ("a", "m"))
         current = write_and_reload(small.where("a <> b").distinct(), f"{folder}/{turn}")
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|title|iframe|svg)\b[^>]*>"
-                    r".*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)"
-                    r"(?P<attributes>[^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>|<[!?][^>]*>", re.I | re.S)
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
+# The rest of a tag.  A quote only opens a value right after "="; elsewhere it is an ordinary character.
+_ATTRIBUTES = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
+# Elements whose content is no markup, and those whose content isn't shown.
+RAW = frozenset("script style noscript textarea title iframe".split())
+HIDDEN = frozenset("template svg select".split())
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in RAW}
+_HIDDEN_END = re.compile(r"</(template|svg|select)(?=[\s/>])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s "
@@ -34,6 +40,62 @@ def _element(tag: str, attributes: str) -> str:
     return ".".join([tag, *dict.fromkeys(words)])
 
 
+def parts_of(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """Texts and tags in page order as (text, slash of an end tag, tag, attributes); a part is either.
+
+    The scanner only goes forward, so broken markup takes no longer than other text.  A tag
+    that never ends is text.
+    """
+    at, length, quoted = 0, len(page), True
+    last_end = {m.group(1).lower(): m.start() for m in _HIDDEN_END.finditer(page)}
+    hidden, depth = "", 0
+    while at < length:
+        start = page.find("<", at)
+        if start != at and not hidden:
+            yield page[at:start if start >= 0 else length], "", "", ""
+        if start < 0:
+            return
+        if page.startswith("<!--", start):
+            at = page.find("-->", start + 2) + 3
+            if at < 3:
+                return
+            continue
+        tag = _TAG.match(page, start)
+        if not tag and page[start + 1:start + 2] not in ("!", "?", "/"):
+            if not hidden:
+                yield "<", "", "", ""
+            at = start + 1
+            continue
+        begin = tag.end() if tag else start
+        rest = _ATTRIBUTES.match(page, begin) if tag and quoted else None
+        if rest:
+            at = rest.end()
+        else:  # quotes that hide all further ends of tags are wrong, so they are no longer heeded
+            quoted = quoted and not tag
+            at = page.find(">", begin) + 1
+            if not at:
+                if not hidden:
+                    yield page[start:], "", "", ""
+                return
+        if not tag:
+            continue
+        slash, name, attributes = tag.group(1), tag.group(2).lower(), page[begin:at - 1]
+        if hidden:
+            if name == hidden and not attributes.endswith("/"):
+                depth += -1 if slash else 1
+                hidden = hidden if depth else ""
+        elif name in RAW and not slash:
+            end = _RAW_END[name].search(page, at)
+            if not end:
+                return
+            at = end.end()
+        elif name in HIDDEN:
+            if not slash and not attributes.endswith("/") and last_end.get(name, 0) >= at:
+                hidden, depth = name, 1
+        else:
+            yield "", slash, name, attributes
+
+
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order; references decoded, white space made single, no empty block."""
     blocks: list[Block] = []
@@ -59,15 +121,10 @@ def blocks_of(page: str) -> list[Block]:
             texts.clear()
         linked = 0
 
-    at = 0
-    for m in _TOKEN.finditer(page):
-        if m.start() > at:
-            text(page[at:m.start()])
-        at = m.end()
-        _, ended, tag, attributes = m.groups()
-        if not tag:
+    for part, ended, tag, attributes in parts_of(page):
+        if part:
+            text(part)
             continue
-        tag = tag.lower()
         if tag in INLINE:
             if tag == "br":
                 texts.append(" ")
@@ -89,7 +146,5 @@ def blocks_of(page: str) -> list[Block]:
                 path.pop()
             tags.append(tag)
             path.append(_element(tag, attributes))
-    if at < len(page):
-        text(page[at:])
     close()
     return blocks

@@ -15,7 +15,6 @@ without a label are never learnt from.  Without any labelled row, every text is
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,6 @@ ORDERS = (1, 2, 3, 4)
 UNKNOWN = "und"
 LOST = 0.005
 PREDICTED = "struct<lang: string, score: double, accepted: boolean>"
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters in lower case; ASCII digits, signs and white space all count as a word edge.
 _FOLD = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256)], np.uint32)
 
@@ -183,7 +181,7 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> Column:
     def predicted(texts: pa.Array) -> pa.Array:
         model, table = shared.value
         data, offsets = binary_parts(texts)
-        accepted = np.array([bool(model.labels) and _LETTER.search(t.as_py().decode("utf-8", "replace")) is not None
+        accepted = np.array([bool(model.labels) and any(map(str.isalpha, t.as_py().decode("utf-8", "replace")))
                              for t in texts], bool)
         if not len(accepted) or not model.labels:
             names, score = [UNKNOWN] * len(accepted), np.zeros(len(accepted))

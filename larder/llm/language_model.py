@@ -299,7 +299,8 @@ def train(df: DataFrame, text: str = "text", tokens_per_group: int = TOKENS_PER_
     unigrams = write_and_reload(merged.select("target", "keys", "counts").groupBy("target").applyInArrow(
         store_unigrams, "part bigint, line string, n array<bigint>, more bigint"), f"{folder}/unigram-files") \
         .orderBy("part").collect()
-    contexts = write_and_reload(merged.where("line is not null").select("part", "line").repartition("part")
+    contexts = write_and_reload(merged.where("line is not null").select("part", "line")
+                                .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
                                 .mapInArrow(store_contexts, "part bigint, line string"), f"{folder}/context-files") \
         .orderBy("part").collect()
     pair_types, n = sum(r.types for r in pairs), np.sum([r.n for r in unigrams], axis=0)

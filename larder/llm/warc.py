@@ -192,7 +192,9 @@ def read_segments(files: DataFrame) -> DataFrame:
                 if found:
                     yield batch(_RECORD, *zip(*found, strict=True))
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(read, RECORD)
+    # With a number of its own the exchange stays spread out, however short the list of paths is.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(tasks, "path").mapInArrow(read, RECORD)
 
 
 def reassemble(segments: DataFrame) -> DataFrame:

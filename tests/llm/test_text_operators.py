@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from larder.llm import byte_bpe, decontamination, embedding_dedup, html_extraction, language_id, language_model, \
     ngram_join, suffix_dedup, warc
+from larder.llm.html_blocks import blocks_of
 from larder.llm.labelled_pages import labelled_pages
 from larder.sinks import run_folder
 
@@ -214,3 +216,34 @@ def test_near_duplicate_vectors(spark):
     assert np.mean([found[i + 150].component_id == i for i in range(150)]) >= 0.9
     assert found[300].component_id == 0 and found[0].n_links >= 1
     assert all(found[i].n_links == 0 and found[i].kept for i in (301, 302, 303, 304, 999))
+
+
+@pytest.mark.parametrize("page,found", [
+    ('<p>One <svg class="i"/>two.</p><p>Three.</p>', ["One two.", "Three."]),
+    ("<p title=Bob's>Third isn't lost.</p>", ["Third isn't lost."]),
+    ('<p>a<img alt="5" tall" src=x>b</p>', ["ab"]),
+    ("<p>a<select><option>1<option>2</select>b</p><select><p>c", ["ab", "c"]),
+    ("<template>x<template>y</template>z</template><p>a</p>", ["a"]),
+    ("<p>a<svg><path d='M'/><text>x</text></SVG >b", ["ab"]),
+    ("<p>1 < 2 <3 &lt;b&gt; </p><!-- <p>x --><p>c<!-->d", ["1 < 2 <3 <b>", "cd"]),
+    ("<P CLASS='a>b'>a<script>'<p>x'</script >b<br>c</P>d</>e", ["ab c", "de"]),
+    ('<p a="1>one</p><p>two</p>', ["one", "two"]),
+    ("<p>a<b", ["a<b"]), ("", []), ("<", ["<"]), ("a<style>b", ["a"]),
+])
+def test_broken_markup_keeps_its_text(page, found):
+    assert [b.text for b in blocks_of(page)] == found
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<", "</ ", '<a ="', "<a =\"'", "<!-", "<p a='>", "<svg>", "<select/>", "<title", "&", "<b>"])
+def test_long_broken_pages_take_seconds(piece):
+    began = time.monotonic()
+    blocks_of(piece * (1_000_000 // len(piece)))
+    blocks_of(piece * (1_000_000 // len(piece)) + ">")
+    assert time.monotonic() - began < 20
+
+
+def test_signs_and_digits_are_no_letters(spark):
+    model = language_id.learn(frame(spark, texts(40, 2)))
+    df = spark.createDataFrame([("½ ² ① 5",), ("ß",), (None,), ("",)], "text string")
+    found = df.select(language_id.predict(df, model).alias("p")).collect()
+    assert [r.p.lang for r in found] == ["und", "x", "und", "und"]
