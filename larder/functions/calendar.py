@@ -53,6 +53,17 @@ def calendar_columns(d="date") -> list[Column]:
     return [e.alias(n) for n, e in calendar_exprs(d).items()]
 
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def weekday_and_cycle_columns(d="date") -> list[Column]:
+    """A flag for each weekday, and the day of the month and the quarter as points on a circle."""
+    d = _c(d)
+    turns = {"day": F.dayofmonth(d) / 31, "quarter": F.quarter(d) / 4}
+    return [*[(F.weekday(d) == i).cast("int").alias(f"is_{name}") for i, name in enumerate(WEEKDAYS)],
+            *[f(2 * math.pi * turn).alias(f"{name}_{f.__name__}") for name, turn in turns.items() for f in (F.sin, F.cos)]]
+
+
 # --- US federal holidays -------------------------------------------------------
 
 # Fixed-date holidays (month, day), moved to Friday when on Saturday and to

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.calendar import (calendar_columns, calendar_exprs, danish_holiday_columns,
+from larder.functions.calendar import (WEEKDAYS, calendar_columns, calendar_exprs, danish_holiday_columns,
                                        season_proxy_columns, us_holiday_columns, us_holiday_table,
-                                       us_holidays_near)
+                                       us_holidays_near, weekday_and_cycle_columns)
 from larder.operators.datasets import ordinal_positions
 from larder.operators.inventory import item_price_profile
 from larder.sources.tables import epoch_to_date
@@ -363,17 +363,14 @@ def stock_to_sales_ratio(series: DataFrame, snapshot: DataFrame) -> DataFrame:
 def item_popularity_velocity(series: DataFrame) -> DataFrame:
     """Popularity percentile (average rank / n), velocity class from quartiles, consistency.
 
-    The average rank is computed on the table of distinct totals (how many items
-    have a smaller total, plus half the ties), so the only unpartitioned window
-    runs over distinct total values, not over all items.
+    Items are numbered by their totals in parallel; those with equal totals share
+    the mean of their numbers.
     """
     per_item = series.groupBy("item_id").agg(
         F.sum("quantity_sold").alias("total_qty"), F.avg("quantity_sold").alias("_m"),
         F.coalesce(F.stddev_samp("quantity_sold"), F.lit(0.0)).alias("_s"))
-    ties = per_item.groupBy("total_qty").agg(F.count(F.lit(1)).alias("_ties"))
-    below = F.coalesce(F.sum("_ties").over(
-        Window.orderBy("total_qty").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = ties.select("total_qty", (below + (F.col("_ties") + 1) / 2.0).alias("_avg_rank"))
+    placed = ordinal_positions(per_item.select("total_qty"), ["total_qty"])
+    ranks = placed.groupBy("total_qty").agg(((F.min("position") + F.max("position")) / 2 + 1).alias("_avg_rank"))
     stats = per_item.agg(F.count(F.lit(1)).alias("_n"),
                          F.percentile("total_qty", [0.25, 0.5, 0.75]).alias("_qs"))
     j = per_item.join(ranks, "total_qty").crossJoin(F.broadcast(stats))
@@ -452,9 +449,29 @@ def base_feature_set(sales: DataFrame, keys=PLACE_ITEM, as_of_row: bool = False)
     return out.na.fill(0)
 
 
+# Features of the item-level table, block by block.
+ADVANCED_FEATURES = [
+    "year", "month", "day_of_month", "day_of_week", "day_of_year", "week_of_year", "quarter", "is_weekend",
+    *[f"is_{day}" for day in WEEKDAYS], "is_month_start", "is_month_end", "is_quarter_start", "is_quarter_end", "days_in_month",
+    "week_of_month", "season", *[f"{cycle}_{f}" for cycle in ("month", "day", "dow", "week", "quarter") for f in ("sin", "cos")],
+    *[f"lag_{k}" for k in LAGS], "diff_1", "diff_7", "diff_14", "pct_change_1", "pct_change_7",
+    *[f"{what}_{w}" for w in ROLLING_WINDOWS for what in ("mean", "std", "min", "max", "q25", "q75")],
+    *[f"ewm_{s}" for s in EWM_SPANS], "volatility_7", "volatility_30", "trend_7", "trend_14",
+    "current_stock_level", "days_in_stock", "shelf_life_days", "item_unit_cost", "item_price", "shelf_life_remaining",
+    "expiration_risk_score", "is_near_expiration", "is_critical_expiration", "stock_to_sales_ratio",
+    "temperature_proxy", "precipitation_proxy", "is_cold", "is_mild", "is_warm", "is_first_week", "is_mid_month", "is_last_week",
+    "is_payday_week", "is_back_to_school", "is_tax_season",
+    "popularity_pct", "price_tier", "velocity_class", "sales_consistency", "profit_margin",
+    "ingredient_count", "is_composite", "complexity", "has_bom",
+    "is_campaign_active", "campaign_discount_pct", "days_since_campaign_start", "days_until_campaign_end", "campaign_intensity",
+    "is_pre_campaign", "is_post_campaign", "campaign_duration", "campaign_progress", "campaign_type_encoded",
+    "is_holiday", "holiday_type", "days_to_holiday", "days_from_holiday", "is_pre_holiday", "is_post_holiday", "is_holiday_week",
+    "is_black_friday", "is_cyber_monday", "is_christmas_season", "is_summer_vacation", "is_winter_sale"]
+
+
 def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: DataFrame, items: DataFrame,
                          recipes: DataFrame) -> DataFrame:
-    """Item-level feature table: calendar, cyclical, holiday, campaign, proxy, lag, rolling,
+    """``ADVANCED_FEATURES`` beside each item, date and its units sold: calendar, cyclical, holiday, campaign, proxy, lag, rolling,
     smoothing, trend, inventory, price, popularity and recipe blocks.
 
     Per-date blocks are column expressions or a join with a table of one row per
@@ -494,7 +511,7 @@ def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: Data
                                 F.lit(0.0)).alias(c) if c in lag_names else F.col(c) for c in s2.columns])
     dates = sales_dates(series)
     per_date = campaign_features(dates, campaigns).select(
-        "*", *calendar_columns("date"), *danish_holiday_columns("date"), *season_proxy_columns("date"))
+        "*", *calendar_columns("date"), *weekday_and_cycle_columns("date"), *danish_holiday_columns("date"), *season_proxy_columns("date"))
     inv = (inventory_features(series.select("item_id", "date"), snapshot).drop("date")
            .dropDuplicates(["item_id"]))
     price = (item_price_profile(items).groupBy("item_id")
@@ -505,6 +522,5 @@ def advanced_feature_set(series: DataFrame, campaigns: DataFrame, snapshot: Data
     out = (s3.join(F.broadcast(per_date), "date", "left")
            .join(inv, "item_id", "left").join(price, "item_id", "left").join(pop, "item_id", "left")
            .join(rec, "item_id", "left").join(stock, "item_id", "left"))
-    out = out.withColumn("stock_to_sales_ratio", per_unit_sold(F.coalesce(F.col("_stock"), F.lit(0.0)), F.col("mean_7"))) \
-        .drop("_stock")
-    return out.na.fill(0)
+    out = out.withColumn("stock_to_sales_ratio", per_unit_sold(F.coalesce(F.col("_stock"), F.lit(0.0)), F.col("mean_7")))
+    return out.select("item_id", "date", "quantity_sold", *ADVANCED_FEATURES).na.fill(0)
