@@ -34,7 +34,7 @@ _WHITE = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028
 # 2 inside a run of symbols, 3 after an apostrophe that began a piece.
 # A function on the states is one byte, two bits for the image of each state.
 _FUNCTION = np.array([0b00000000, 0b00000000, 0b10101010, 0b00000000, 0b01010101, 0b10101011], np.uint8)
-_CACHE_ENTRIES = 150_000
+_CACHE_ENTRIES = 300_000
 
 
 def _compose_table() -> np.ndarray:
