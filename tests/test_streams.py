@@ -61,3 +61,35 @@ def test_settled_payments_stream_in_parts(spark):
     exp = p.groupby(["place_id", "hour_start"]).agg(settled_amount=("amount", "sum"),
                                                      payment_count=("amount", "size")).reset_index()
     assert_same(got, exp)
+
+
+def test_late_lines_count_and_runs_are_merged(spark):
+    """Lines arrive in the reverse order of time, so that every batch is months late."""
+    root = data_root("sf0.001")
+    work = tempfile.mkdtemp(prefix="larder-stream-")
+    incoming, out = os.path.join(work, "incoming"), os.path.join(work, "table")
+    os.makedirs(incoming)
+    lines = os.path.join(root, "order_lines.parquet")
+    created = pd.read_parquet(os.path.join(root, "shop_orders.parquet"), columns=["id", "created"])
+    dated = pd.read_parquet(lines, columns=["order_id"]).reset_index(names="line").merge(
+        created.rename(columns={"id": "order_id"}), how="left")
+    newest_first = dated.sort_values("created", ascending=False, kind="stable")["line"].to_numpy()
+    orders = read_table(spark, root, "shop_orders")
+    _write_parts(lines, incoming, 9, 0, 9, newest_first)
+    got = rt.run_daily_sales_stream(spark, incoming, orders, out, os.path.join(work, "c"), max_files_per_trigger=1, width=2)
+    assert_same(got, sales_jobs.daily_sales(spark, root).drop("item_title").toPandas())
+    runs = [os.path.basename(r).rsplit("-", 1)[0] for r in rt.daily_totals(spark, out, 2).runs()]
+    assert runs == ["0-8", "8-1"]
+
+
+def test_a_repeated_or_broken_batch_counts_once(spark):
+    """Payment totals made up for the test."""
+    folder = tempfile.mkdtemp(prefix="larder-totals-")
+    totals = rt.RunningTotals(spark, folder, "place_id long", "amount double", width=2)
+    assert totals.read().count() == 0 and totals.read().columns == ["place_id", "amount"]
+    batches = [spark.createDataFrame(rows, "place_id long, amount double") for rows in ([(1, 2.0), (1, 3.0)], [(1, 4.0), (2, 1.0)], [(2, 5.0)])]
+    os.makedirs(os.path.join(folder, "1-1-broken"))  # what a batch leaves behind that fails before its end
+    for number in (0, 0, 1, 1, 2, 2):
+        totals.add(batches[number], number)
+    assert sorted(map(tuple, totals.read().collect())) == [(1, 9.0), (2, 6.0)]
+    assert len(totals.runs()) == 2
