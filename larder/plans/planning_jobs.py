@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import business_views, features, stock_usage
 from larder.operators.sales import item_ingredient_consumption
-from larder.plans.sales_jobs import daily_sales_of, item_series_of, sale_lines
+from larder.plans.sales_jobs import daily_sales_of, item_series_of, line_parts, sale_lines
 from larder.plans.sql_common import DAILY_SALES_CTE, ITEM_SERIES_CTE, SALE_LINES_CTE, epoch_date
 from larder.sources.tables import Tables
 
@@ -15,7 +15,7 @@ AS_OF = "2025-01-01"
 
 
 def _usage(t: Tables) -> DataFrame:
-    return stock_usage.daily_usage(daily_sales_of(t), item_ingredient_consumption(sale_lines(t), t.recipe_lines))
+    return stock_usage.daily_usage(daily_sales_of(t), item_ingredient_consumption(sale_lines(t), t.recipe_lines, line_parts(t)))
 
 
 def stock_usage_reconciliation(spark: SparkSession, root: str) -> DataFrame:

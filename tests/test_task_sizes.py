@@ -1,12 +1,28 @@
 """Sales are summed up in parts whose number follows the order lines.  All rows are made up for the tests."""
 
+from larder.operators import sales as ops
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
 
 
+def sale_lines(spark):
+    return spark.createDataFrame([(1, 10, 100, "2024-01-01", 2.0), (1, 10, 101, "2024-01-01", 1.0), (1, 11, 100, "2024-01-01", 3.0),
+                                  (1, 12, 100, "2024-01-01", 5.0), (2, 10, 102, "2024-01-02", None)],
+                                 "place_id long, item_id long, order_id long, date string, quantity double")
+
+
 def test_order_lines_are_dealt_out_before_they_are_summed(spark, tmp_path):
     spark.range(600_000).selectExpr("id AS order_id", "1L AS item_id", "1D AS quantity", "1D AS price", "'' AS title", "1D AS cost") \
         .coalesce(1).write.parquet(f"{tmp_path}/order_lines.parquet")
     spark.createDataFrame([(1, 1, 0, "Closed", 1.0, None, None, None)], SCHEMAS["shop_orders"]).write.parquet(f"{tmp_path}/shop_orders.parquet")
     lines = sales_jobs.sale_lines(Tables(spark, str(tmp_path)))
     assert lines.rdd.getNumPartitions() == 3 and lines.count() == 1
+
+
+def test_ingredient_use_in_parts(spark):
+    recipes = spark.createDataFrame([(10, 7, 0.5), (10, 7, 0.5), (10, 7, 0.25), (11, 7, 1.0), (11, 8, None)],
+                                    "menu_item_id long, ingredient_id long, quantity_per_serving double")
+    found = ops.item_ingredient_consumption(sale_lines(spark), recipes, parts=3)
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, found.select("place_id", "ingredient_id", "consumed", "menu_items").collect())) == \
+        [(1, 7, 5.25, 2), (1, 8, 0.0, 1), (2, 7, 0.0, 1)]
