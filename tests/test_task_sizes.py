@@ -26,3 +26,9 @@ def test_ingredient_use_in_parts(spark):
     assert found.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, found.select("place_id", "ingredient_id", "consumed", "menu_items").collect())) == \
         [(1, 7, 5.25, 2), (1, 8, 0.0, 1), (2, 7, 0.0, 1)]
+
+
+def test_distinct_orders_in_parts(spark):
+    found = ops.distinct_orders_approx(sale_lines(spark), parts=3)
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, found.select("place_id", "item_id", "approx_orders").collect())) == [(1, 10, 2), (1, 11, 1), (1, 12, 1), (2, 10, 1)]
