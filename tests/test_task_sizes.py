@@ -1,5 +1,7 @@
 """Sales are summed up in parts whose number follows the order lines.  All rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from larder.operators import sales as ops
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
@@ -32,3 +34,10 @@ def test_distinct_orders_in_parts(spark):
     found = ops.distinct_orders_approx(sale_lines(spark), parts=3)
     assert found.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, found.select("place_id", "item_id", "approx_orders").collect())) == [(1, 10, 2), (1, 11, 1), (1, 12, 1), (2, 10, 1)]
+
+
+def test_item_series_in_parts(spark):
+    found = ops.item_daily_series(sale_lines(spark).withColumn("price", F.lit(2.0)), parts=3)
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, found.collect())) == \
+        [(10, "2024-01-01", 3.0, 6.0, 2), (10, "2024-01-02", 0.0, 0.0, 1), (11, "2024-01-01", 3.0, 6.0, 1), (12, "2024-01-01", 5.0, 10.0, 1)]
