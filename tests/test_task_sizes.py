@@ -1,5 +1,7 @@
 """Sales are summed up in parts whose number follows the order lines.  All rows are made up for the tests."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from larder.operators import sales as ops
@@ -41,3 +43,11 @@ def test_item_series_in_parts(spark):
     assert found.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, found.collect())) == \
         [(10, "2024-01-01", 3.0, 6.0, 2), (10, "2024-01-02", 0.0, 0.0, 1), (11, "2024-01-01", 3.0, 6.0, 1), (12, "2024-01-01", 5.0, 10.0, 1)]
+
+
+def test_top_sellers_are_counted_in_parts(spark):
+    lines = sale_lines(spark).withColumns({"price": F.lit(2.0), "date": F.to_date("date")})
+    found = ops.top_sellers_by_period(lines, parts=3)
+    assert "place_id, item_id" in re.sub(r"#\d+L?", "", found._jdf.queryExecution().optimizedPlan().toString()).split("RepartitionByExpression")[1]
+    assert sorted(map(tuple, found.collect())) == [(10, 1, "2024-01", 2, 6.0, 1), (10, 2, "2024-01", 1, 0.0, 1), (11, 1, "2024-01", 1, 6.0, 2),
+                                                   (12, 1, "2024-01", 1, 10.0, 2)]
