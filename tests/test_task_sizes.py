@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from larder.operators import sales as ops
+from larder.operators.features import sales_with_order_counts
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
 
@@ -51,3 +52,11 @@ def test_top_sellers_are_counted_in_parts(spark):
     assert "place_id, item_id" in re.sub(r"#\d+L?", "", found._jdf.queryExecution().optimizedPlan().toString()).split("RepartitionByExpression")[1]
     assert sorted(map(tuple, found.collect())) == [(10, 1, "2024-01", 2, 6.0, 1), (10, 2, "2024-01", 1, 0.0, 1), (11, 1, "2024-01", 1, 6.0, 2),
                                                    (12, 1, "2024-01", 1, 10.0, 2)]
+
+
+def test_series_for_features_lie_whole_in_their_parts(spark):
+    orders = spark.createDataFrame([(n, 1 + n % 3, 86400 * n, "Closed", 1.0, None, None, None) for n in range(60)], SCHEMAS["shop_orders"])
+    lines = spark.createDataFrame([(n, n % 2, 1.0, 2.0, "", None) for n in range(60)], SCHEMAS["order_lines"])
+    found = sales_with_order_counts(lines, orders, parts=5)
+    assert found.rdd.getNumPartitions() == 5 and found.count() == 60
+    assert found.select("place_id", "item_id", F.spark_partition_id()).distinct().count() == 6
