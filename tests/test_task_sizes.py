@@ -60,3 +60,10 @@ def test_series_for_features_lie_whole_in_their_parts(spark):
     found = sales_with_order_counts(lines, orders, parts=5)
     assert found.rdd.getNumPartitions() == 5 and found.count() == 60
     assert found.select("place_id", "item_id", F.spark_partition_id()).distinct().count() == 6
+
+
+def test_daily_sales_of_a_series_lie_in_one_part(spark):
+    found = ops.daily_sales(sale_lines(spark).withColumn("price", F.lit(2.0)), parts=3)
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, found.collect())) == [(1, 10, "2024-01-01", 3.0, 4.0, 6.0), (1, 11, "2024-01-01", 3.0, 2.0, 6.0),
+                                                   (1, 12, "2024-01-01", 5.0, 2.0, 10.0), (2, 10, "2024-01-02", 0.0, 2.0, 0.0)]
