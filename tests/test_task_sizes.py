@@ -5,7 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from larder.operators import sales as ops
-from larder.operators.features import sales_with_order_counts
+from larder.operators.features import advanced_feature_set, sales_with_order_counts
+from larder.operators.inventory import inventory_snapshot
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
 
@@ -67,3 +68,13 @@ def test_daily_sales_of_a_series_lie_in_one_part(spark):
     assert found.rdd.getNumPartitions() == 3
     assert sorted(map(tuple, found.collect())) == [(1, 10, "2024-01-01", 3.0, 4.0, 6.0), (1, 11, "2024-01-01", 3.0, 2.0, 6.0),
                                                    (1, 12, "2024-01-01", 5.0, 2.0, 10.0), (2, 10, "2024-01-02", 0.0, 2.0, 0.0)]
+
+
+def test_wide_item_features_lie_in_parts(spark):
+    series = spark.range(60).selectExpr("id % 6 AS item_id", "date_add(date'2024-01-01', CAST(id / 6 AS INT)) AS date",
+                                        "CAST(id AS DOUBLE) AS quantity_sold", "2D AS gross_revenue", "1L AS order_count")
+    empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("campaigns", "catalog_items", "recipe_lines", "invoice_lines", "order_lines")}
+    snapshot = inventory_snapshot(empty["catalog_items"], empty["invoice_lines"], empty["order_lines"])
+    found = advanced_feature_set(series, empty["campaigns"], snapshot, empty["catalog_items"], empty["recipe_lines"], parts=7)
+    assert found.rdd.getNumPartitions() == 7 and found.count() == 60
+    assert found.select("item_id", F.spark_partition_id()).distinct().count() == 6
