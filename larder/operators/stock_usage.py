@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.sales import dealt
+
 SERIES = ["location_id", "item_id"]
 USE_DAYS = 28
 
 
-def daily_usage(daily_sales: DataFrame, consumption: DataFrame) -> DataFrame:
-    """Units that leave the shelf per location, item and date: sold as they are, or used in what was sold."""
+def daily_usage(daily_sales: DataFrame, consumption: DataFrame, parts: int | None = None) -> DataFrame:
+    """Units that leave the shelf per location, item and date: sold as they are, or used in what was sold.
+
+    A location's item lies whole in one of the ``parts``.
+    """
     sold = daily_sales.select(F.col("place_id").alias("location_id"), "item_id", "date", F.col("quantity_sold").alias("used"))
     used = consumption.select(F.col("place_id").alias("location_id"), F.col("ingredient_id").alias("item_id"), "date",
                               F.col("consumed").alias("used"))
-    return sold.unionByName(used).groupBy(*SERIES, "date").agg(F.sum("used").alias("used"))
+    return dealt(sold.unionByName(used), parts, *SERIES).groupBy(*SERIES, "date").agg(F.sum("used").alias("used"))
 
 
 def _counted(reports: DataFrame) -> DataFrame:
@@ -45,14 +50,15 @@ def stock_usage_reconciliation(reports: DataFrame, usage: DataFrame) -> DataFram
     return pairs.select("*", F.greatest(gap, F.lit(0.0)).alias("unexplained_loss"), F.greatest(-gap, F.lit(0.0)).alias("received"))
 
 
-def expected_waste_by_batch(reports: DataFrame, usage: DataFrame) -> DataFrame:
+def expected_waste_by_batch(reports: DataFrame, usage: DataFrame, parts: int | None = None) -> DataFrame:
     """How much of each batch of the latest count will expire before it is used.
 
     Use goes on at the pace of the last 28 days and takes what expires first.  Up to a batch's
     expiry at most pace x days can be used of it and the batches before it; the largest excess of
-    stock over that so far is what all these batches waste together.
+    stock over that so far is what all these batches waste together.  With the ``parts`` of
+    ``usage``, counts meet the usage where it lies.
     """
-    counted = _counted(reports)
+    counted = _counted(dealt(reports, parts, *SERIES))
     latest = counted.groupBy(*SERIES).agg(F.max("report_date").alias("report_date"))
     recent = usage.join(latest, SERIES).where(F.datediff("report_date", "date").between(1, USE_DAYS)) \
         .groupBy(*SERIES).agg((F.greatest(F.sum("used"), F.lit(0.0)) / USE_DAYS).alias("daily_use"))

@@ -14,8 +14,8 @@ from larder.sources.tables import Tables
 AS_OF = "2025-01-01"
 
 
-def _usage(t: Tables) -> DataFrame:
-    return stock_usage.daily_usage(daily_sales_of(t), item_ingredient_consumption(sale_lines(t), t.recipe_lines, line_parts(t)))
+def _usage(t: Tables, parts: int | None = None) -> DataFrame:
+    return stock_usage.daily_usage(daily_sales_of(t), item_ingredient_consumption(sale_lines(t), t.recipe_lines, line_parts(t)), parts)
 
 
 def stock_usage_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,8 @@ FROM explained"""
 def expected_waste_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Units and value of counted stock that will expire before it is used."""
     t = Tables(spark, root)
-    return stock_usage.expected_waste_by_batch(t.stock_reports, _usage(t))
+    parts = line_parts(t) + t.stock_reports.count() // 100_000
+    return stock_usage.expected_waste_by_batch(t.stock_reports, _usage(t, parts), parts)
 
 
 def expired_stock_loss(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from larder.operators import sales as ops
 from larder.operators.features import advanced_feature_set, sales_with_order_counts
 from larder.operators.inventory import inventory_snapshot
+from larder.operators.stock_usage import daily_usage, expected_waste_by_batch
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
 
@@ -78,3 +79,17 @@ def test_wide_item_features_lie_in_parts(spark):
     found = advanced_feature_set(series, empty["campaigns"], snapshot, empty["catalog_items"], empty["recipe_lines"], parts=7)
     assert found.rdd.getNumPartitions() == 7 and found.count() == 60
     assert found.select("item_id", F.spark_partition_id()).distinct().count() == 6
+
+
+def test_expected_waste_in_parts(spark):
+    reports = spark.createDataFrame([("2024-02-01", i, 7, 10.0, 1.0, "2024-02-05") for i in range(8)],
+                                    "report_date string, item_id long, location_id long, quantity_on_hand double, unit_cost double, expiry_date string") \
+        .withColumns({c: F.to_date(c) for c in ("report_date", "expiry_date")})
+    sold = spark.createDataFrame([(7, i, "2024-01-20", 28.0) for i in range(8)], "place_id long, item_id long, date string, quantity_sold double") \
+        .withColumn("date", F.to_date("date"))
+    used = sold.select("place_id", F.col("item_id").alias("ingredient_id"), "date", F.lit(28.0).alias("consumed"))
+    usage = daily_usage(sold, used, parts=7)
+    assert usage.rdd.getNumPartitions() == 7
+    found = expected_waste_by_batch(reports, usage, parts=7)
+    assert found.rdd.getNumPartitions() == 7
+    assert [(r.daily_use, r.expected_waste) for r in found.collect()] == [(2.0, 2.0)] * 8
