@@ -93,3 +93,14 @@ def test_expected_waste_in_parts(spark):
     found = expected_waste_by_batch(reports, usage, parts=7)
     assert found.rdd.getNumPartitions() == 7
     assert [(r.daily_use, r.expected_waste) for r in found.collect()] == [(2.0, 2.0)] * 8
+
+
+def test_orders_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([(1, 7, 0, "Closed", 1.0, None, None, None)], SCHEMAS["shop_orders"]).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    spark.createDataFrame([(1, 5, 2.0, 3.0, "", None)], SCHEMAS["order_lines"]).write.parquet(f"{tmp_path}/order_lines.parquet")
+    t = Tables(spark, str(tmp_path))
+    counted = sales_with_order_counts(sales_jobs.dealt_lines(t), sales_jobs.dealt_orders(t), parts=2)
+    for joined, exchanges in ((sales_jobs.sale_lines(t), 2), (counted, 3)):  # the sums need a third
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == exchanges
+        assert [(r.place_id, r.item_id) for r in joined.select("place_id", "item_id").collect()] == [(7, 5)]
