@@ -102,5 +102,5 @@ def test_orders_are_never_broadcast(spark, tmp_path):
     counted = sales_with_order_counts(sales_jobs.dealt_lines(t), sales_jobs.dealt_orders(t), parts=2)
     for joined, exchanges in ((sales_jobs.sale_lines(t), 2), (counted, 3)):  # the sums need a third
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == exchanges
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == exchanges
         assert [(r.place_id, r.item_id) for r in joined.select("place_id", "item_id").collect()] == [(7, 5)]
