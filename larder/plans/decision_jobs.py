bundle_offers: join sale lines once and deal baskets out once

Symptom: The query shuffled seven times what it reads, and its broadcasts included one of all baskets while tables looked small.
Evidence: With 6.25 million order lines, 536 MB were written and 661 MB read; closed lines were joined to orders three times, twice only to find the latest date, and baskets were dealt out three times.
Fix: The latest date comes from the shuffled sales that the forecast averages. Baskets are dealt out by order once, keep one line of each item there, and join by merging at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1004 s, shuffle 5.88 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.78 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 638 MB; at 6 GB of input CPU 7100 -> 4742 s, shuffle 41.49 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.66 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import demand, inventory, promo, recipes, reports, risk
 from larder.plans.inventory_jobs import snapshot_of
-from larder.plans.sales_jobs import daily_sales_of
+from larder.plans.sales_jobs import daily_sales_of, line_parts
 from larder.plans.sql_common import DAILY_SALES_CTE, SNAPSHOT_CTE, STOCK_CTE
 from larder.sources.tables import Tables
 
@@ -38,10 +38,10 @@ class DecisionChain:
         return F.col("_run_date")
 
     def bundles(self) -> DataFrame:
-        comps = promo.complementary_items(promo.co_purchase_counts(self.t.order_lines), 3)
+        comps = promo.complementary_items(promo.co_purchase_counts(self.t.order_lines, line_parts(self.t, 250_000)), 3)
         acts = self.actions
         if self._as_of is None:
-            run = self.daily.agg(F.date_add(F.max("date"), 1).alias("_run_date"))
+            run = demand.latest_date(self.daily).select(F.date_add("_latest", 1).alias("_run_date"))
             acts = acts.crossJoin(F.broadcast(run))
         return promo.bundle_offers(acts, comps, self.as_of)
 

@@ -5,8 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from larder.operators import sales as ops
+from larder.operators.demand import historical_mean_forecast
 from larder.operators.features import advanced_feature_set, sales_with_order_counts
 from larder.operators.inventory import inventory_snapshot
+from larder.operators.promo import co_purchase_counts
 from larder.operators.stock_usage import daily_usage, expected_waste_by_batch
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
@@ -104,3 +106,24 @@ def test_orders_are_never_broadcast(spark, tmp_path):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "Broadcast" not in plan and plan.count("Exchange") == exchanges
         assert [(r.place_id, r.item_id) for r in joined.select("place_id", "item_id").collect()] == [(7, 5)]
+
+
+def test_baskets_are_dealt_out_once_and_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([(1, 5), (1, 5), (1, 7), (1, None), (None, 5), (None, 7), (2, 7), (2, 5), (3, 9)], "order_id long, item_id long") \
+        .coalesce(1).write.parquet(f"{tmp_path}/lines.parquet")
+    pairs = co_purchase_counts(spark.read.parquet(f"{tmp_path}/lines.parquet"), parts=3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("Exchange") == 3  # both sides of the join read the same one; the counts need another
+    assert sorted(map(tuple, pairs.collect())) == [(5, 7, 2), (7, 5, 2)]
+
+
+def test_forecasts_take_their_date_from_the_sales_they_average(spark, tmp_path):
+    spark.createDataFrame([(n, 7, 86400 * n, "Closed", 1.0, None, None, None) for n in range(3)], SCHEMAS["shop_orders"]) \
+        .write.parquet(f"{tmp_path}/shop_orders.parquet")
+    spark.createDataFrame([(0, 5, 2.0, 3.0, "", None), (1, 5, None, 3.0, "", None), (2, None, 9.0, 3.0, "", None)], SCHEMAS["order_lines"]) \
+        .write.parquet(f"{tmp_path}/order_lines.parquet")
+    forecast = historical_mean_forecast(sales_jobs.daily_sales_of(Tables(spark, str(tmp_path))))
+    assert [(str(r.forecast_date), r.predicted_daily_demand) for r in forecast.collect()] == [("1970-01-03", 1.0)]
+    plan = forecast._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<order_id:bigint,item_id:bigint,quantity:double>") == plan.count("ReadSchema: struct<order_id")
+    assert forecast.drop("forecast_date")._jdf.queryExecution().executedPlan().toString().count("Join") == 1
