stock_usage_reconciliation: keep each place's item in one part from its sales to its counts

Symptom: The query shuffled ten times what it reads.
Evidence: With 6.25 million order lines, 821 MB were written and 888 MB read. Ingredients moved as lists by place and day (178 MB), then all usage moved by place and item (221 MB), and once more to meet the stock counts (248 MB).
Fix: Sales, ingredient use and stock counts are each dealt out once by place and item, into equally many parts, so their unions and windows need no further shuffle.
Effect: at 1 GB of input CPU 1442 -> 1042 s, shuffle 8.71 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 738 -> 515 MB; at 6 GB of input CPU 8277 -> 7137 s, shuffle 60.66 -> 24.97 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1141 -> 515 MB; with hot keys, at 1 GB of input CPU 1095 -> 847 s, shuffle 6.06 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -304,18 +304,16 @@ def item_ingredient_consumption(sale_lines: DataFrame, recipes: DataFrame, parts
 
     Lines are summed per (place, item, day) before the recipe join, so the
     join sees one row per group instead of one per line (hot items included).
-    An item's ingredients join as one list.  It is unfolded only where the rows of a
-    place and day are together, in one of the ``parts``.  The lines are summed up in as many.
+    What the items use is dealt out before it is summed up, so a task has the sums of one
+    of the ``parts`` only, and a place's ingredient lies whole in it.  The lines are summed up in as many.
     """
     if parts:
         sale_lines = dealt(sale_lines, parts, "place_id", "item_id")
     per_item = (sale_lines.groupBy("place_id", "item_id", "date")
                 .agg(F.sum(_z("quantity")).alias("qty")))
-    uses = (recipes.dropDuplicates().groupBy(F.col("menu_item_id").alias("item_id"), "ingredient_id")
-            .agg(F.sum(_z("quantity_per_serving")).alias("per_serving"))
-            .groupBy("item_id").agg(F.collect_list(F.struct("ingredient_id", "per_serving")).alias("uses")))
-    j = dealt(per_item.join(uses, "item_id"), parts, "place_id", "date")
-    return (j.select("place_id", "date", "qty", F.inline("uses"))
-            .groupBy("place_id", "ingredient_id", "date")
-            .agg(F.sum(F.col("qty") * F.col("per_serving")).alias("consumed"),
-                 F.count(F.lit(1)).alias("menu_items")))
+    per_serving = (recipes.dropDuplicates().groupBy(F.col("menu_item_id").alias("item_id"), "ingredient_id")
+                   .agg(F.sum(_z("quantity_per_serving")).alias("per_serving")))
+    used = (per_item.join(per_serving, "item_id")
+            .select("place_id", "ingredient_id", "date", (F.col("qty") * F.col("per_serving")).alias("used")))
+    return (dealt(used, parts, "place_id", "ingredient_id").groupBy("place_id", "ingredient_id", "date")
+            .agg(F.sum("used").alias("consumed"), F.count(F.lit(1)).alias("menu_items")))

@@ -18,25 +18,29 @@ USE_DAYS = 28
 def daily_usage(daily_sales: DataFrame, consumption: DataFrame, parts: int | None = None) -> DataFrame:
     """Units that leave the shelf per location, item and date: sold as they are, or used in what was sold.
 
-    A location's item lies whole in one of the ``parts``.
+    A location's item lies whole in one of the ``parts``.  Without them, rows stay where they are:
+    inputs that are both dealt out by place and item, into equally many parts, need no further shuffle.
     """
     sold = daily_sales.select(F.col("place_id").alias("location_id"), "item_id", "date", F.col("quantity_sold").alias("used"))
     used = consumption.select(F.col("place_id").alias("location_id"), F.col("ingredient_id").alias("item_id"), "date",
                               F.col("consumed").alias("used"))
-    return dealt(sold.unionByName(used), parts, *SERIES).groupBy(*SERIES, "date").agg(F.sum("used").alias("used"))
+    both = sold.unionByName(used)
+    return (dealt(both, parts, *SERIES) if parts else both).groupBy(*SERIES, "date").agg(F.sum("used").alias("used"))
 
 
 def _counted(reports: DataFrame) -> DataFrame:
     return reports.where("location_id is not null and quantity_on_hand is not null").distinct()
 
 
-def stock_usage_reconciliation(reports: DataFrame, usage: DataFrame) -> DataFrame:
+def stock_usage_reconciliation(reports: DataFrame, usage: DataFrame, parts: int | None = None) -> DataFrame:
     """Each stock count against the one before it and the usage between them.
 
     Counts and usage are put in one order by date, a count before the usage of its day.  The number
     of counts so far names the interval that a day's usage falls into, so it falls into one only.
+    With the ``parts`` of ``usage``, counts meet the usage where it lies.
     """
-    counts = _counted(reports).groupBy(*SERIES, F.col("report_date").alias("date")).agg(F.sum("quantity_on_hand").alias("quantity"))
+    counts = _counted(dealt(reports, parts, *SERIES)).groupBy(*SERIES, F.col("report_date").alias("date")) \
+        .agg(F.sum("quantity_on_hand").alias("quantity"))
     both = counts.select(*SERIES, "date", "quantity", F.lit(0.0).alias("used")) \
         .unionByName(usage.select(*SERIES, "date", F.lit(None).cast("double").alias("quantity"), "used"))
     in_order = Window.partitionBy(*SERIES).orderBy("date", F.col("quantity").isNull())

@@ -15,13 +15,20 @@ AS_OF = "2025-01-01"
 
 
 def _usage(t: Tables, parts: int | None = None) -> DataFrame:
-    return stock_usage.daily_usage(daily_sales_of(t), item_ingredient_consumption(sale_lines(t), t.recipe_lines, line_parts(t)), parts)
+    """Daily usage in ``parts``: sales and ingredient use of a place's item lie in the same one already."""
+    parts = parts or line_parts(t)
+    return stock_usage.daily_usage(daily_sales_of(t, parts), item_ingredient_consumption(sale_lines(t), t.recipe_lines, parts))
+
+
+def _stock_parts(t: Tables) -> int:
+    return line_parts(t) + t.stock_reports.count() // 100_000
 
 
 def stock_usage_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Unexplained losses and least deliveries between consecutive stock counts of a place and item."""
     t = Tables(spark, root)
-    return stock_usage.stock_usage_reconciliation(t.stock_reports, _usage(t))
+    parts = _stock_parts(t)
+    return stock_usage.stock_usage_reconciliation(t.stock_reports, _usage(t, parts), parts)
 
 
 STOCK_USAGE_RECONCILIATION_SQL = "WITH " + DAILY_SALES_CTE + """,
@@ -48,7 +55,7 @@ FROM explained"""
 def expected_waste_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Units and value of counted stock that will expire before it is used."""
     t = Tables(spark, root)
-    parts = line_parts(t) + t.stock_reports.count() // 100_000
+    parts = _stock_parts(t)
     return stock_usage.expected_waste_by_batch(t.stock_reports, _usage(t, parts), parts)
 
 

@@ -28,8 +28,8 @@ def sale_lines(t: Tables) -> DataFrame:
     return ops.closed_sale_lines(dealt_lines(t), dealt_orders(t))
 
 
-def daily_sales_of(t: Tables) -> DataFrame:
-    return ops.daily_sales(sale_lines(t), parts=line_parts(t))
+def daily_sales_of(t: Tables, parts: int | None = None) -> DataFrame:
+    return ops.daily_sales(sale_lines(t), parts=parts or line_parts(t))
 
 
 def item_series_of(t: Tables) -> DataFrame:

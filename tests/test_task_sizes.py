@@ -9,7 +9,7 @@ from larder.operators.demand import historical_mean_forecast
 from larder.operators.features import advanced_feature_set, sales_with_order_counts
 from larder.operators.inventory import inventory_snapshot
 from larder.operators.promo import co_purchase_counts
-from larder.operators.stock_usage import daily_usage, expected_waste_by_batch
+from larder.operators.stock_usage import daily_usage, expected_waste_by_batch, stock_usage_reconciliation
 from larder.plans import sales_jobs
 from larder.sources.tables import SCHEMAS, Tables
 
@@ -127,3 +127,18 @@ def test_forecasts_take_their_date_from_the_sales_they_average(spark, tmp_path):
     plan = forecast._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReadSchema: struct<order_id:bigint,item_id:bigint,quantity:double>") == plan.count("ReadSchema: struct<order_id")
     assert forecast.drop("forecast_date")._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+
+
+def test_counts_meet_usage_where_it_lies(spark):
+    # Item 5 of place 7 is sold as it is and used in item 6; its first count is reported twice, its second in two rows.
+    sold = spark.createDataFrame([(7, 5, "2024-01-01", 3.0), (7, 5, "2024-01-02", -1.0), (7, 6, "2024-01-02", 2.0), (8, 5, "2024-01-01", 9.0), (7, 5, "2024-01-03", 4.0)],
+                                 "place_id long, item_id long, date string, quantity_sold double")
+    used = spark.createDataFrame([(7, 5, "2024-01-02", 1.5), (7, 9, "2024-01-02", 1.0)], "place_id long, ingredient_id long, date string, consumed double")
+    reports = spark.createDataFrame([("2024-01-01", 5, 7, 10.0, 1), ("2024-01-01", 5, 7, 10.0, 1), ("2024-01-03", 5, 7, 4.0, 1), ("2024-01-03", 5, 7, 2.0, 2),
+                                     ("2024-01-03", 5, None, 2.0, 1), ("2024-01-02", 5, 7, None, 1), ("2024-01-01", 5, 8, 1.0, 1)],
+                                    "report_date string, item_id long, location_id long, quantity_on_hand double, days_in_stock int")
+    usage = daily_usage(ops.dealt(sold, 7, "place_id", "item_id"), ops.dealt(used, 7, "place_id", "ingredient_id"))
+    found = stock_usage_reconciliation(reports, usage, parts=7)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3  # one for each input
+    assert [(r.location_id, r.item_id, r.report_date, r.previous_quantity, r.quantity_on_hand, r.usage, r.unexplained_loss, r.received)
+            for r in found.collect()] == [(7, 5, "2024-01-03", 10.0, 6.0, 3.5, 0.5, 0.0)]
